@@ -74,6 +74,26 @@ def average_rank(col: str, partition: Sequence[str]) -> F.Column:
     return F.rank().over(w) + (F.count(F.lit(1)).over(ties) - 1) / 2.0
 
 
+def pearson_parts(df: DataFrame, group: Sequence[str], x: str, y: str, prefix: str) -> DataFrame:
+    """Centered sums for Pearson r per group: adds <prefix>_sxy, _sxx, _syy columns.
+
+    Two-pass (means from a window, then centered products), safe when a side
+    is constant; the groups are small tables of fields or cells.
+    """
+    g = list(group)
+    w = Window.partitionBy(*g) if g else Window.partitionBy(F.lit(0))
+    dx = F.col(x) - F.avg(x).over(w)
+    dy = F.col(y) - F.avg(y).over(w)
+    return df.withColumn(f"{prefix}_dx", dx).withColumn(f"{prefix}_dy", dy)
+
+
+def pearson_agg(prefix: str) -> F.Column:
+    """Pearson r from the centered columns of :func:`pearson_parts` (NULL if a side is constant)."""
+    dx, dy = F.col(f"{prefix}_dx"), F.col(f"{prefix}_dy")
+    sxy, sxx, syy = F.sum(dx * dy), F.sum(dx * dx), F.sum(dy * dy)
+    return F.try_divide(sxy, F.sqrt(sxx * syy))
+
+
 def spearman(df: DataFrame, group: Sequence[str], x: str, y: str,
              min_n: int = 4) -> DataFrame:
     """Spearman rho (Pearson r of average ranks) and its t-approximation p.
@@ -85,10 +105,10 @@ def spearman(df: DataFrame, group: Sequence[str], x: str, y: str,
     g = list(group)
     d = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
     d = d.withColumn("_rx", average_rank(x, g)).withColumn("_ry", average_rank(y, g))
+    d = pearson_parts(d, g, "_rx", "_ry", "_p")
     agg = d.groupBy(*g).agg(
         F.count(F.lit(1)).alias("n"),
-        F.corr("_rx", "_ry").alias("_r"),
-        F.stddev_pop(x).alias("_sx"), F.stddev_pop(y).alias("_sy"),
+        pearson_agg("_p").alias("_r"),
         F.countDistinct(x).alias("_dx"), F.countDistinct(y).alias("_dy"),
     )
     ok = (F.col("n") >= min_n) & (F.col("_dx") > 1) & (F.col("_dy") > 1)
