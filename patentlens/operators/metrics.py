@@ -36,11 +36,13 @@ def score_histogram(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def running_sums(df: DataFrame, keys: Sequence[str], order_col: str, cols: Sequence[str],
-                 n_buckets: int = 16, accuracy: int = 10000) -> DataFrame:
+                 n_buckets: int = 16, accuracy: int = 10000,
+                 tiebreak: Sequence[str] = ()) -> DataFrame:
     """Inclusive running sums ``cum_<c>`` of ``cols`` over ``order_col`` ascending.
 
-    Rows must be unique on ``keys + [order_col]``.  The result is exact for
-    any bucket boundaries; the approximate quantiles only balance the work.
+    Rows must be unique on ``keys + [order_col] + tiebreak``.  The result is
+    exact for any bucket boundaries; the approximate quantiles only balance
+    the work.
     """
     keys = list(keys)
     probs = [i / n_buckets for i in range(1, n_buckets)]
@@ -52,7 +54,7 @@ def running_sums(df: DataFrame, keys: Sequence[str], order_col: str, cols: Seque
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, "_bucket", *[
         F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}") for c in cols])
-    inside = (Window.partitionBy(*keys, "_bucket").orderBy(order_col)
+    inside = (Window.partitionBy(*keys, "_bucket").orderBy(order_col, *tiebreak)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     joined = bucketed.join(offsets, [*keys, "_bucket"])
     return joined.select(*df.columns, *[
@@ -187,3 +189,31 @@ def quantile_cut_metrics(scored: DataFrame, keys: Sequence[str], pct_col: str =
     return out.select(*keys, F.col(pct_col).cast("int").alias(pct_col), "threshold",
                       F.col("n").cast("long").alias("n"), "accuracy", "tp", "fp", "fn", "tn",
                       "precision", "recall", "f1", "dor")
+
+
+def exact_percentile(df: DataFrame, keys: Sequence[str], value: str, q: float,
+                     n_buckets: int = 16) -> DataFrame:
+    """Linear-interpolated percentile q (0..1) of ``value`` per key, NULLs skipped.
+
+    Works on the value histogram with running counts, so no group is ever
+    collected into one task.  Output: keys, ``value`` (the percentile), n.
+    """
+    keys = list(keys)
+    hist = (df.where(F.col(value).isNotNull()).groupBy(*keys, value)
+            .agg(F.count(F.lit(1)).alias("cnt")))
+    run = running_sums(hist, keys, value, ["cnt"], n_buckets)
+    totals = hist.groupBy(*keys).agg(F.sum("cnt").alias("_n"))
+    run = run.join(totals, keys)
+    h = (F.col("_n") - 1) * q
+    run = (run.withColumn("_h", h).withColumn("_lo", F.floor("_h")).withColumn("_hi", F.ceil("_h"))
+           .withColumn("_start", F.col("cum_cnt") - F.col("cnt")))
+
+    def inside(pos):
+        return (F.col("_start") <= F.col(pos)) & (F.col(pos) < F.col("cum_cnt"))
+
+    agg = run.groupBy(*keys).agg(
+        F.max(F.when(inside("_lo"), F.col(value))).alias("_x_lo"),
+        F.max(F.when(inside("_hi"), F.col(value))).alias("_x_hi"),
+        F.max("_h").alias("_h"), F.max("_lo").alias("_lo"), F.max("_n").alias("n"))
+    return agg.select(*keys, (F.col("_x_lo") + (F.col("_x_hi") - F.col("_x_lo")) * (F.col("_h") - F.col("_lo")))
+                      .alias(value), "n")

@@ -20,9 +20,18 @@ from pyspark.sql import types as T
 from patentlens.functions.columns import PERSONAS, binary_entropy
 from patentlens.sources.tables import TURN, VALIDATION, read_table
 
-EMPTY_TURNS = F.array().cast(T.ArrayType(TURN))
-EMPTY_VALIDATIONS = F.array().cast(T.ArrayType(VALIDATION))
-EMPTY_INTS = F.array().cast("array<int>")
+
+
+def _empty(dtype) -> Column:
+    return F.array().cast(dtype)
+
+
+def _no_turns() -> Column:
+    return _empty(T.ArrayType(TURN))
+
+
+def _no_validations() -> Column:
+    return _empty(T.ArrayType(VALIDATION))
 
 # Debate variables in their reference order (25 columns).
 DEBATE_VARIABLES = [
@@ -43,10 +52,10 @@ def traces(spark: SparkSession, root: str) -> DataFrame:
     """Distinct debate attempts with NULL rounds replaced by empty ones."""
     d = read_table(spark, root, "debate_trace").dropDuplicates(["trace_id"])
     return (d.withColumn("rounds", F.transform(F.coalesce("rounds", F.array().cast(T.ArrayType(T.ArrayType(TURN)))),
-                                               lambda rd: F.coalesce(rd, EMPTY_TURNS)))
+                                               lambda rd: F.coalesce(rd, _no_turns())))
             .withColumn("validations", F.transform(
                 F.coalesce("validations", F.array().cast(T.ArrayType(T.ArrayType(VALIDATION)))),
-                lambda v: F.coalesce(v, EMPTY_VALIDATIONS)))
+                lambda v: F.coalesce(v, _no_validations())))
             .withColumn("n_rounds", F.size("rounds")))
 
 
@@ -57,17 +66,17 @@ def complete_traces(spark: SparkSession, root: str) -> DataFrame:
 def _span(lo, hi) -> Column:
     """Integers lo..hi, empty when hi < lo."""
     lo = F.lit(lo) if isinstance(lo, int) else lo
-    return F.when(hi >= lo, F.sequence(lo, hi)).otherwise(EMPTY_INTS)
+    return F.when(hi >= lo, F.sequence(lo, hi)).otherwise(_empty("array<int>"))
 
 
 def _round(r) -> Column:
     """Turns of round r (0-based), empty when not recorded."""
     return F.coalesce(F.try_element_at(F.col("rounds"), (r + 1) if not isinstance(r, int) else F.lit(r + 1)),
-                      EMPTY_TURNS)
+                      _no_turns())
 
 
 def _last_round() -> Column:
-    return F.coalesce(F.try_element_at(F.col("rounds"), F.col("n_rounds")), EMPTY_TURNS)
+    return F.coalesce(F.try_element_at(F.col("rounds"), F.col("n_rounds")), _no_turns())
 
 
 def _sum(arr: Column, f) -> Column:
@@ -163,7 +172,7 @@ def interaction_rate_cols() -> list[Column]:
 def fact_ratio_cols() -> list[Column]:
     def verdicts(side: int) -> Column:
         def per_round(r):
-            vals = F.coalesce(F.try_element_at(F.col("validations"), r + 1), EMPTY_VALIDATIONS)
+            vals = F.coalesce(F.try_element_at(F.col("validations"), r + 1), _no_validations())
             mine = F.filter(_round(r), lambda t: t["prediction"] == side)
             return _sum(mine, lambda t: F.coalesce(
                 F.try_element_at(F.filter(vals, lambda v: v["agent"] == t["agent"]), F.lit(1))["fact_based"],
@@ -232,7 +241,7 @@ def termination_cols() -> list[Column]:
 
 
 def _final_from_stop(df: DataFrame) -> DataFrame:
-    rd = F.coalesce(F.try_element_at(F.col("rounds"), F.col("stop_round") + 1), EMPTY_TURNS)
+    rd = F.coalesce(F.try_element_at(F.col("rounds"), F.col("stop_round") + 1), _no_turns())
     n = F.size(rd)
     ones = _count(rd, lambda t: t["prediction"] == 1)
     zeros = _count(rd, lambda t: t["prediction"] == 0)

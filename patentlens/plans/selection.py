@@ -20,7 +20,8 @@ from patentlens.sources.tables import signals
 DEFAULT_PRESELECTED = ["var_conf_pro", "H_final", "delta_H", "conf_gap_change", "cross_domain_attack",
                        "semantic_coherence"]
 
-# Taxonomy group of each debate variable.
+# Taxonomy group of each debate variable (persona names spelled as in the
+# selection evidence).
 DEFAULT_GROUPS = {
     "cross_domain_attack": "A_interaction", "cross_domain_support": "A_interaction",
     "same_domain_attack": "A_interaction", "same_domain_support": "A_interaction",
@@ -29,9 +30,9 @@ DEFAULT_GROUPS = {
     "var_conf_anti": "C_individual", "H_final": "C_individual",
     "semantic_coherence": "D_consensus", "fact_ratio_pro": "D_consensus", "fact_ratio_anti": "D_consensus",
     "acceptability_gap": "D_consensus",
-    "final_prediction": "E_prediction", "final_pred_technology": "E_prediction",
-    "final_pred_application": "E_prediction", "final_pred_user": "E_prediction",
-    "final_pred_ecosystem": "E_prediction", "final_pred_businessmodel": "E_prediction",
+    "final_prediction": "E_prediction", "final_pred_Technology": "E_prediction",
+    "final_pred_Application": "E_prediction", "final_pred_User": "E_prediction",
+    "final_pred_Ecosystem": "E_prediction", "final_pred_BusinessModel": "E_prediction",
     "total_rounds": "F_meta", "term_unanimous": "F_meta", "term_extended_debate": "F_meta",
 }
 
