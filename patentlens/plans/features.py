@@ -33,22 +33,27 @@ def cohort_labels(spark: SparkSession, root: str, label_pct: int = 10) -> DataFr
     return debate_cohort(spark, root).join(lab.select("patent_id", "y"), "patent_id")
 
 
-def stratified_assignment(df: DataFrame, seeds: Sequence[int] = SEEDS, test_share: float = 0.2) -> DataFrame:
+def stratified_assignment(df: DataFrame, seeds: Sequence[int] = SEEDS, test_share: float = 0.2,
+                          by: Sequence[str] = ()) -> DataFrame:
     """Seeded, class-stratified test flags for rows (patent_id, y).
 
     Per seed and class, exactly ``round_half_even(n_c * test_share)`` rows are
     test: those with the smallest hash of 'seed:patent_id' (ties by id).  The
     choice depends only on the data, never on row order or partitioning.
+    ``by`` names further columns that split the rows into independent
+    populations (for example the label threshold).
     """
+    by = list(by)
     per_seed = df.withColumn("seed", F.explode(F.array(*[F.lit(int(s)) for s in seeds])))
     hashed = per_seed.withColumn(
         "_h", F.conv(F.substring(F.md5(F.concat_ws(":", F.col("seed").cast("string"), "patent_id")), 1, 15),
                      16, 10).cast("long")).withColumn("_one", F.lit(1))
-    pos = running_sums(hashed, ["seed", "y"], "_h", ["_one"], tiebreak=["patent_id"])
-    n_test = (df.groupBy("y").agg(F.count(F.lit(1)).alias("_n"))
+    pos = running_sums(hashed, [*by, "seed", "y"], "_h", ["_one"], tiebreak=["patent_id"])
+    n_test = (df.groupBy(*by, "y").agg(F.count(F.lit(1)).alias("_n"))
               .withColumn("_n_test", F.bround(F.col("_n") * test_share, 0)))
-    out = pos.join(F.broadcast(n_test), "y")
-    return out.select("seed", "patent_id", "y", (F.col("cum__one") <= F.col("_n_test")).alias("in_test"))
+    # one row per (population, class): bounded by the few label thresholds
+    out = pos.join(F.broadcast(n_test), [*by, "y"])
+    return out.select(*by, "seed", "patent_id", "y", (F.col("cum__one") <= F.col("_n_test")).alias("in_test"))
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
