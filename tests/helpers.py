@@ -6,6 +6,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "patentlens" / "plans" / "sql"
@@ -19,7 +20,7 @@ def duck_result(root: str, sql: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and not hasattr(v, "item")):
+    if isinstance(v, (list, tuple, np.ndarray)):
         return tuple(v.tolist() if hasattr(v, "tolist") else v)
     if v is None or pd.isna(v):
         return None

@@ -15,6 +15,8 @@ KEYS = {
     "field_membership": ["patent_id", "field"],
     "debate_confidence_stats": ["trace_id"],
     "narrowing_borda": ["variable"],
+    "label_rate_by_threshold": ["label_pct"],
+    "prediction_log_profile": ["experiment"],
 }
 
 
