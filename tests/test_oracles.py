@@ -17,6 +17,7 @@ KEYS = {
     "narrowing_borda": ["variable"],
     "label_rate_by_threshold": ["label_pct"],
     "prediction_log_profile": ["experiment"],
+    "threshold_sweep_delta": ["label_pct", "model", "config", "metric"],
 }
 
 
