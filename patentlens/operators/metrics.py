@@ -71,14 +71,16 @@ def descending_histogram(scored: DataFrame, keys: Sequence[str], n_buckets: int
     return running_sums(h, keys, "_desc", ["cnt", "pos"], n_buckets).drop("_desc")
 
 
-def rank_metrics(scored: DataFrame, keys: Sequence[str], n_buckets: int = 16) -> DataFrame:
+def rank_metrics(scored: DataFrame, keys: Sequence[str], n_buckets: int = 16,
+                 hist: DataFrame | None = None) -> DataFrame:
     """AUROC (Mann-Whitney with tied scores sharing ranks) and average precision.
 
     ``scored`` holds keys, patent_id, y and a non-null score, one row per
-    (run, patent).  Output: keys, n, n_pos, auroc, auprc; both metrics NULL
-    when a run has only one class.
+    (run, patent).  ``hist`` may pass its ``descending_histogram`` when it is
+    shared with other metrics.  Output: keys, n, n_pos, auroc, auprc; both
+    metrics NULL when a run has only one class.
     """
-    d = descending_histogram(scored, keys, n_buckets)
+    d = hist if hist is not None else descending_histogram(scored, keys, n_buckets)
     neg = F.col("cnt") - F.col("pos")
     neg_above = (F.col("cum_cnt") - F.col("cum_pos")) - neg
     agg = d.groupBy(*keys).agg(
@@ -151,7 +153,7 @@ def topk_metrics(scored: DataFrame, keys: Sequence[str], pcts: Sequence[int] = D
 
 
 def quantile_cut_metrics(scored: DataFrame, keys: Sequence[str], pct_col: str = "label_pct",
-                         n_buckets: int = 16) -> DataFrame:
+                         n_buckets: int = 16, hist: DataFrame | None = None) -> DataFrame:
     """Confusion metrics when every score at or above the run's (100 - T) percentile is positive.
 
     T comes from the run's ``pct_col``.  The percentile interpolates linearly
@@ -161,7 +163,7 @@ def quantile_cut_metrics(scored: DataFrame, keys: Sequence[str], pct_col: str =
     """
     keys = list(keys)
     run_pct = scored.groupBy(*keys).agg(F.max(pct_col).alias(pct_col))
-    d = descending_histogram(scored, keys, n_buckets)
+    d = hist if hist is not None else descending_histogram(scored, keys, n_buckets)
     totals = (d.groupBy(*keys).agg(F.sum("cnt").alias("n"), F.sum("pos").alias("n_pos"))
               .join(run_pct, keys))
     h = (F.col("n") - 1) * ((100 - F.col(pct_col)) / 100.0)

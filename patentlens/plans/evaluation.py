@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from patentlens.functions.columns import (binomial_upper_tail, field_tokens, sorted_subset_key,
                                           subset_size)
-from patentlens.operators.metrics import (DEFAULT_PCTS, clean_scores, quantile_cut_metrics,
-                                          rank_metrics, topk_metrics)
+from patentlens.operators.metrics import (DEFAULT_PCTS, clean_scores, descending_histogram,
+                                          quantile_cut_metrics, rank_metrics, topk_metrics)
 from patentlens.operators.stats import bh_adjust, delta_summary, paired, paired_t
+from patentlens.session import checkpoint_root
 from patentlens.sources.tables import predictions, read_table
 
 RUN_ATTRS = ["experiment", "dataset", "label_pct", "config", "model", "seed", "field"]
@@ -225,10 +226,20 @@ def forward_selection_path(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- threshold sweep
 
 def _metric_runs(pred: DataFrame, with_f1: bool = False) -> DataFrame:
-    """Per run: grid coordinates, y rate inputs and auroc, auprc plus quantile-cut metrics."""
+    """Per run: grid coordinates, y rate inputs and auroc, auprc plus quantile-cut metrics.
+
+    Both metric families read the same running-count histogram of the runs'
+    scores; it is built once and its lineage cut with a reliable checkpoint
+    (the session's shared ``spark.checkpoint.dir``), so the log is scanned and
+    shuffled once instead of once per metric branch.
+    """
+    checkpoint_root(pred.sparkSession)
     attrs = run_attributes(pred)
-    rk = run_rank_table(pred).select("run_id", "n", "n_pos", "auroc", "auprc")
-    qc = run_quantile_table(pred).select("run_id", "precision", "recall", "f1", "accuracy", "dor")
+    scored = clean_scores(pred, ["run_id"])
+    hist = descending_histogram(scored, ["run_id"]).checkpoint(eager=True)
+    rk = rank_metrics(scored, ["run_id"], hist=hist).select("run_id", "n", "n_pos", "auroc", "auprc")
+    qc = quantile_cut_metrics(scored, ["run_id"], "label_pct", hist=hist).select(
+        "run_id", "precision", "recall", "f1", "accuracy", "dor")
     return attrs.join(rk, "run_id").join(qc, "run_id")
 
 
