@@ -122,20 +122,22 @@ def without_copied_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     groups = texts.groupBy("key").agg(F.min("owner").alias("first_owner"))
 
     places = work.write("places", texts.select("key", "owner", "text").mapInArrow(_block_rows(window), BLOCKS))
-    index = (places.groupBy("block").agg(F.min("owner").alias("first"), F.max("owner").alias("last"))
-             .where("first < last").select("block", "first"))
+    # written before the join, so that Spark can split the rows of a very common block
+    index = work.write("index", places.groupBy("block").agg(F.min("owner").alias("first"), F.max("owner").alias("last"))
+                       .where("first < last").select("block", "first"))
     marks = (places.join(index, "block").join(groups, "key").where("owner = first_owner")
              .groupBy("key", "owner").agg(F.collect_list(F.struct("place", (F.col("first") < F.col("owner")).alias("later"))).alias("marks")))
     marks = work.write("marks", marks)
-    work.drop("places")
+    work.drop("places", "index")
     windows = work.write("windows", texts.join(marks, ["key", "owner"]).select("key", "owner", "text", "marks")
                          .mapInArrow(_window_rows(window), WINDOWS))
     work.drop("marks")
-    sources = windows.groupBy("window").agg(F.min("owner").alias("source"))
+    sources = work.write("sources", windows.groupBy("window").agg(F.min("owner").alias("source"), F.max("owner").alias("last"))
+                         .where("source < last").drop("last"))
     hits = (windows.where("ask").join(sources, "window").where("source < owner")
             .groupBy("key").agg(F.collect_set(F.struct("place", "source")).alias("hits")))
     hits = work.write("hits", hits.join(groups, "key", "right"))
-    work.drop("windows")
+    work.drop("windows", "sources")
     return (texts.join(hits, "key").select("doc_id", "text", "owner", "first_owner", "hits")
             .mapInArrow(_kept_rows(window), KEPT))
 

@@ -7,7 +7,7 @@ position's rank is its own or the prefix is long enough.  Only equality matters
 here, so a rank is a 64-bit hash that Spark groups on, and three rounds do:
 
 1. the first ``BLOCK`` bytes, at positions that the text itself chooses so that
-   every window of ``window`` bytes holds one (about one byte in 70);
+   every window of ``window`` bytes holds one (about one byte in 37);
 2. where that rank repeats, the stretch up to ``window`` bytes past the next
    chosen position: if it repeats, so does every window inside;
 3. where only the first rank repeats, each single window.
@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from patentlens.llm.windows import BYTE_VALUES, NONE, Hasher, anchors, fits, lowest, single_texts, text_blocks
 from patentlens.llm.worktables import WorkTables
 
-BLOCK = 64
+BLOCK = 128
 ANCHORS = "key long, place int, until int, block long, stretch long"
 WINDOWS = "key long, start int, until int, window long, ask boolean"
 KEPT = "doc_id long, n_bytes long, spans array<struct<start:int,until:int>>, kept binary"
@@ -123,35 +123,36 @@ def without_repeated_passages(docs: DataFrame, window: int = 200) -> DataFrame:
     count as copies of each other, doc_id may be null or repeated, and other
     columns of ``docs`` are left out.
     """
-    if window < 2 * BLOCK:
-        raise ValueError(f"window must be at least {2 * BLOCK} bytes")
+    if window <= BLOCK:
+        raise ValueError(f"window must be longer than {BLOCK} bytes")
     spark = docs.sparkSession
     work = WorkTables(spark, "suffix-ranks")
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text"))
 
     places = work.write("places", texts.select("key", "text").mapInArrow(_anchor_rows(window), ANCHORS))
-    shared = places.groupBy("block").count().where("count > 1").select("block")
-    shared = work.write("shared", places.join(shared, "block").drop("block")
+    # written before the join, so that Spark can split the rows of a very common block
+    blocks = work.write("blocks", places.groupBy("block").count().where("count > 1").select("block"))
+    shared = work.write("shared", places.join(blocks, "block").drop("block")
                         .withColumn("id", F.xxhash64("key", "place")))
-    work.drop("places")
-    stretches = (shared.where("until > place").groupBy("stretch")
-                 .agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1"))
+    work.drop("places", "blocks")
+    stretches = work.write("stretches", shared.where("until > place").groupBy("stretch")
+                           .agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1"))
     # 0: the stretch is alone; 1: it repeats and stands for its copies; 2: another one stands for it
     known = F.when(F.col("n").isNull() | (F.col("until") <= F.col("place")), 0).when(F.col("id") == F.col("first"), 1).otherwise(2)
     marks = (shared.join(stretches, "stretch", "left").groupBy("key", "place", "until").agg(F.min(known).alias("known"))
              .groupBy("key").agg(F.collect_list(F.struct("place", "until", "known")).alias("marks")))
     groups = texts.groupBy("key").agg(F.min("doc_id").alias("first_doc"), (F.count("*") > 1).alias("copied"))
     marks = work.write("marks", marks.join(groups, "key"))
-    work.drop("shared")
+    work.drop("shared", "stretches")
 
     ranked = work.write("windows", texts.join(marks, "key").where(F.col("doc_id").eqNullSafe(F.col("first_doc")))
                         .select("key", "text", "copied", "marks").mapInArrow(_window_rows(window), WINDOWS))
     work.drop("marks")
-    again = ranked.where("window is not null").groupBy("window").count().where("count > 1").select("window")
+    again = work.write("again", ranked.where("window is not null").groupBy("window").count().where("count > 1").select("window"))
     found = ranked.where("ask").join(again, "window").select("key", "start", "until")
     spans = work.write("spans", found.unionByName(ranked.where("window is null").select("key", "start", "until"))
                        .groupBy("key").agg(F.collect_list(F.struct("start", "until")).alias("spans")))
-    work.drop("windows")
+    work.drop("windows", "again")
     return texts.join(spans, "key", "left").select("doc_id", "text", "spans").mapInArrow(_kept_rows, KEPT)
 
 
