@@ -25,7 +25,8 @@ KINDS = {
     "identity": r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])",
     "account": r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)",
 }
-ANY = "|".join(f"(?:{p})" for p in KINDS.values())
+#: All but mail addresses begin with a digit, a plus or a parenthesis, which is quick to rule out.
+ANY = f"{KINDS['mail']}|(?=[\\d+(])(?:{'|'.join(p for k, p in KINDS.items() if k != 'mail')})"
 #: Days are permuted within spans of this many, a square number, counted from a first day.
 SIDE, FIRST_DAY = 216, "1920-01-01"
 DATE_FORMATS = {r"\d{4}-.*": "yyyy-MM-dd", r".*\..*": "dd.MM.yyyy", r".*/.*": "MM/dd/yyyy"}
@@ -41,16 +42,14 @@ def permuted(values: Column, ranges: Column, key: str) -> Column:
 
     In each round one half of the array is shifted by a keyed hash of the other.
     """
-    half = F.size(ranges) / 2
-
-    def turn(state: Column, number: Column) -> Column:
-        moves = lambda i: (i < half) == (number % 2 == 0)
+    def turn(state: Column, number: Column, ranges: Column) -> Column:
+        moves = lambda i: (i < F.size(ranges) / 2) == (number % 2 == 0)
         still = F.array_join(F.filter(state, lambda v, i: ~moves(i)).cast("array<string>"), ",")
         digest = F.sha2(F.concat_ws("|", F.lit(key), number.cast("string"), F.array_join(ranges.cast("array<string>"), ","), still), 256)
         return _with(digest, lambda d: F.transform(state, lambda v, i: F.when(
             moves(i) & (F.get(ranges, i) > 0),
             F.pmod(v + F.conv(F.substring(d, i * 5 % 58 + 1, F.lit(6)), 16, 10).cast("int"), F.get(ranges, i))).otherwise(v)))
-    return F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), values, turn)
+    return _with(ranges, lambda r: F.aggregate(F.sequence(F.lit(0), F.lit(ROUNDS - 1)), values, lambda state, number: turn(state, number, r)))
 
 
 def _signs(text: Column, key: str) -> Column:
@@ -125,7 +124,5 @@ def pseudonymise_documents(docs: DataFrame, key: str | None = None) -> DataFrame
 
 
 def pseudonymised_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Every document with pseudonyms in its text, and how many values were replaced."""
-    docs = spark.read.parquet(f"{root}/documents.parquet")
-    found = F.coalesce(F.regexp_count("text", F.lit(ANY)), F.lit(0)).cast("long")
-    return pseudonymise_documents(docs.select("doc_id", "text", found.alias("n_values")))
+    """Every document with pseudonyms in its text."""
+    return pseudonymise_documents(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"))

@@ -58,4 +58,5 @@ def test_other_text_stays(spark, tmp_path):
     assert replaced(spark, texts) == texts
     assert replaced(spark, []) == []
     spark.createDataFrame([(1, "at 1.43.173.185 and 1.43.173.185", None), (1, None, None), (None, "", None)], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
-    assert sorted(r.n_values for r in pseudonyms.pseudonymised_documents(spark, str(tmp_path)).collect()) == [0, 0, 2]
+    texts = sorted(pseudonyms.pseudonymised_documents(spark, str(tmp_path)).collect(), key=repr)
+    assert [r.text for r in texts[1:]] == [None, ""] and len(set(texts[0].text[3:].split(" and "))) == 1
