@@ -256,8 +256,9 @@ def _large_owner_portfolio(spark: SparkSession, root: str, large: DataFrame, set
     port = (focal.join(members, "assignee_id")
             .where((F.col("p_date") <= F.col("patent_date")) & (F.col("p") != F.col("patent_id")))
             .select("patent_id", "patent_date", "p", "p_in_k").distinct())
-    strength = (port.join(received.withColumnRenamed("cited", "p"), "p", "left")
-                .where(F.col("citing_date").isNull() | (F.col("citing_date") <= F.col("patent_date")))
+    # later citations don't count, but the portfolio patent that received them does
+    cited = (port["p"] == received["cited"]) & (received["citing_date"] <= port["patent_date"])
+    strength = (port.join(received, cited, "left")
                 .groupBy("patent_id", "p", "p_in_k")
                 .agg(F.coalesce(F.sum("n_cites"), F.lit(0)).alias("f")))
     return strength.groupBy("patent_id").agg(
@@ -286,13 +287,15 @@ def forward_counts(spark: SparkSession, root: str, years: int = 5) -> DataFrame:
     pat = patents(spark, root)
     dates = pat.select("patent_id", "patent_date")
     pairs = citation_pairs(spark, root).select("citing", "cited")
+    # counted per cited patent and day first: one early patent holds a tenth of all citations
     fw = (pairs.join(dates.withColumnRenamed("patent_id", "citing")
                      .withColumnRenamed("patent_date", "z_date"), "citing")
+          .groupBy("cited", "z_date").agg(F.count(F.lit(1)).alias("n_cites"))
           .join(dates.withColumnRenamed("patent_id", "cited")
                 .withColumnRenamed("patent_date", "x_date"), "cited")
           .where((F.col("z_date") > F.col("x_date"))
                  & (F.col("z_date") <= F.add_months("x_date", 12 * years)))
-          .groupBy(F.col("cited").alias("patent_id")).agg(F.count(F.lit(1)).alias("forward_k")))
+          .groupBy(F.col("cited").alias("patent_id")).agg(F.sum("n_cites").alias("forward_k")))
     return _per_patent(pat, fw, {"forward_k": 0}).select(
         "patent_id", F.col("forward_k").cast("long").alias("forward_k"))
 

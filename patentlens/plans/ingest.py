@@ -126,19 +126,27 @@ def reply_body(raw) -> F.Column:
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Typed fields, reasons and validity of raw persona replies."""
     d = replies.withColumn("_body", reply_body(F.col("raw_text")))
-    is_object = (F.col("_body").startswith("{") & F.col("_body").endswith("}")
-                 & F.from_json("_body", T.MapType(T.StringType(), T.StringType())).isNotNull())
-    d = d.withColumn("_json_ok", F.coalesce(is_object, F.lit(False))).withColumn(
-        "_j", F.when(F.col("_json_ok"), F.from_json("_body", REPLY_SCHEMA)))
-    pred, cf, ca = F.col("_j.prediction"), F.col("_j.confidence_for"), F.col("_j.confidence_against")
+    # inside a list, anything beside the one object is an error or a second entry
+    d = d.withColumn("_v", F.when(F.col("_body").startswith("{") & F.col("_body").endswith("}"),
+                                  F.try_parse_json(F.concat(F.lit("["), F.col("_body"), F.lit("]")))))
+    one = F.col("_v").isNotNull() & F.try_variant_get("_v", "$[1]", "variant").isNull()
+    d = d.withColumn("_json_ok", F.coalesce(one, F.lit(False))).withColumn(
+        "_j", F.when(F.col("_json_ok"), F.from_json("_body", REPLY_SCHEMA, {"allowSingleQuotes": "false"})))
+
+    def typed(field: str, kind: str, types: str) -> F.Column:
+        """The field as ``kind`` where its JSON type is one of ``types``."""
+        value = F.try_variant_get("_v", f"$[0].{field}", "variant")
+        return F.when(F.col("_json_ok") & F.schema_of_variant(value).rlike(types), F.try_variant_get("_v", f"$[0].{field}", kind))
+    number = "^(BIGINT|DECIMAL|DOUBLE)"
+    pred, reason = typed("prediction", "int", "^BIGINT"), typed("reason", "string", "^STRING")
+    cf, ca = typed("confidence_for", "double", number), typed("confidence_against", "double", number)
     acts = F.col("_j.actions")
     bad_actions = (acts.isNull() | _not_exactly(F.transform(acts, lambda a: a["target_agent"]), PERSONAS)
                    | F.exists(acts, lambda a: ~F.coalesce(a["action"].isin(ACTION_WORDS), F.lit(False))))
     checks = {
         "prediction": ~F.coalesce(pred.isin(0, 1), F.lit(False)),
         "confidence": ~F.coalesce(cf.between(0.5, 1.0) & (F.abs(cf + ca - 1) <= 1e-6), F.lit(False)),
-        "reason": ~F.coalesce(F.col("_body").rlike(r'"reason"\s*:\s*"') & F.col("_j.reason").isNotNull(),
-                              F.lit(False)),
+        "reason": reason.isNull(),
         "actions": (F.col("round") >= 1) & F.coalesce(bad_actions, F.lit(True)),
     }
     flags = F.when(~F.col("_json_ok"), F.array(F.lit("json"))).otherwise(
