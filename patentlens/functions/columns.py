@@ -175,10 +175,3 @@ def subset_size(config) -> Column:
     """Number of debate variables in a '+'-joined subset label (BIBLIO_ONLY = 0)."""
     c = col_(config)
     return F.when(c == "BIBLIO_ONLY", F.lit(0)).otherwise(F.size(F.split(c, r"\+")))
-
-
-def sorted_subset_key(config) -> Column:
-    """Canonical key of a subset label: names sorted, so order doesn't matter."""
-    c = col_(config)
-    return F.when(c == "BIBLIO_ONLY", F.lit("")).otherwise(
-        F.array_join(F.array_sort(F.split(c, r"\+")), "+"))

@@ -98,18 +98,20 @@ def spearman(df: DataFrame, group: Sequence[str], x: str, y: str,
              min_n: int = 4) -> DataFrame:
     """Spearman rho (Pearson r of average ranks) and its t-approximation p.
 
-    Rows with a NULL x or y are left out.  p uses t = rho sqrt((n-2)/(1-rho^2))
-    with n - 2 degrees of freedom, p = 0 when |rho| = 1; rho and p are NULL when
-    n < min_n or a side is constant.  Output: group, spearman_rho, p_value, n.
+    Rows with a NULL x or y are left out, but their group keeps its row.  p uses
+    t = rho sqrt((n-2)/(1-rho^2)) with n - 2 degrees of freedom, p = 0 when
+    |rho| = 1; rho and p are NULL when n < min_n or a side is constant.
+    Output: group, spearman_rho, p_value, n.
     """
     g = list(group)
-    d = df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-    d = d.withColumn("_rx", average_rank(x, g)).withColumn("_ry", average_rank(y, g))
-    d = pearson_parts(d, g, "_rx", "_ry", "_p")
+    usable = F.col(x).isNotNull() & F.col(y).isNotNull()
+    d = df.select(*g, usable.alias("_ok"), F.when(usable, F.col(x)).alias("_x"), F.when(usable, F.col(y)).alias("_y"))
+    d = d.select(*g, "_ok", "_x", "_y", *[F.when(F.col("_ok"), average_rank(c, [*g, "_ok"])).alias(f"_r{c}") for c in ("_x", "_y")])
+    d = pearson_parts(d, g, "_r_x", "_r_y", "_p")
     agg = d.groupBy(*g).agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count_if("_ok").alias("n"),
         pearson_agg("_p").alias("_r"),
-        F.countDistinct(x).alias("_dx"), F.countDistinct(y).alias("_dy"),
+        F.countDistinct("_x").alias("_dx"), F.countDistinct("_y").alias("_dy"),
     )
     ok = (F.col("n") >= min_n) & (F.col("_dx") > 1) & (F.col("_dy") > 1)
     rho = F.when(ok, F.least(F.greatest(F.col("_r"), F.lit(-1.0)), F.lit(1.0)))

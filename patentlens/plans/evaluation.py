@@ -14,8 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patentlens.functions.columns import (binomial_upper_tail, field_tokens, sorted_subset_key,
-                                          subset_size)
+from patentlens.functions.columns import binomial_upper_tail, field_tokens, subset_size
 from patentlens.operators.metrics import (DEFAULT_PCTS, clean_scores, descending_histogram,
                                           quantile_cut_metrics, rank_metrics, topk_metrics)
 from patentlens.operators.stats import bh_adjust, delta_summary, paired, paired_t
@@ -334,6 +333,38 @@ def per_field_delta_tests(spark: SparkSession, root: str, treated: str = "BIBLIO
         F.coalesce((F.col("p_bh") < 0.10).cast("int"), F.lit(0)).alias("sig_bh_10"))
 
 
+def per_field_auroc_gains(spark: SparkSession, root: str, label_pct: int | None = None,
+                          treated: str = "BIBLIO+6focal", baseline: str = "BIBLIO") -> DataFrame:
+    """(label_pct, field, model, seed, delta): AUROC of the treated configuration minus the baseline's."""
+    pred = experiment_rows(spark, root, "per_field")
+    if label_pct is not None:
+        pred = pred.where(F.col("label_pct") == label_pct)
+    keys = ["label_pct", "field", "model", "seed"]
+    runs = run_rank_table(pred).join(run_attributes(pred), "run_id").select(*keys, "config", "auroc")
+    return paired(runs.where(F.col("config") == treated), runs.where(F.col("config") == baseline), keys, "auroc").select(*keys, "delta")
+
+
+def field_gain_bootstrap(spark: SparkSession, root: str, resamples: int = 10_000) -> DataFrame:
+    """95 % confidence band of each field's mean AUROC gain, by drawing its seeds anew.
+
+    The draws come from a hash of threshold, field, resample and place, so a
+    rerun gives the same band.  A field has one gain per seed of the fixed
+    grid; its resamples are rows of their own and spread over all tasks.
+    """
+    cell = ["label_pct", "field"]
+    seeds = per_field_auroc_gains(spark, root).groupBy(*cell, "seed").agg(F.avg("delta").alias("g"))
+    cells = seeds.groupBy(*cell).agg(F.array_sort(F.collect_list(F.struct("seed", "g"))).alias("by_seed"))
+    cells = cells.select(*cell, F.col("by_seed.g").alias("g"), F.size("by_seed").alias("n"))
+    mean = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b) / F.col("n")
+    draws = cells.withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples)))).repartition(*cell, "resample")
+    drawn = F.transform(F.sequence(F.lit(1), F.col("n")), lambda i: F.get("g", F.pmod(F.xxhash64(*cell, "resample", i), F.col("n")).cast("int")))
+    band = draws.select(*cell, mean(drawn).alias("m")).groupBy(*cell).agg(F.percentile("m", F.array(F.lit(0.025), F.lit(0.975))).alias("band"))
+    # rounding of the sums must not carry an end past the extreme gains
+    inside = lambda c: F.least(F.greatest(c, F.array_min("g")), F.array_max("g"))
+    return cells.join(band, cell).select(*cell, F.col("n").cast("long").alias("n_seeds"), inside(mean(F.col("g"))).alias("gain"),
+                                         inside(F.get("band", F.lit(0))).alias("low"), inside(F.get("band", F.lit(1))).alias("high"))
+
+
 def per_field_significance_counts(spark: SparkSession, root: str) -> DataFrame:
     """Cells significant after FDR control, per metric and threshold."""
     d = per_field_delta_tests(spark, root)
@@ -443,7 +474,3 @@ def cross_dataset_field_delta(spark: SparkSession, root: str) -> DataFrame:
     return delta_summary(pairs, ["field", "config", "model"], std="samp", n_name="n_pairs").select(
         "field", "config", "model", "delta_mean", "delta_std", "wins", "n_pairs")
 
-
-def subset_key(config) -> F.Column:
-    """Order-insensitive key of a subset label."""
-    return sorted_subset_key(config)

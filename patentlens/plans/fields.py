@@ -8,16 +8,16 @@ list), which bounds every window and correlation computed over fields.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patentlens.functions.columns import field_tokens, strip_ws
-from patentlens.operators.stats import pearson_agg, pearson_parts, spearman
+from patentlens.operators.metrics import clean_scores, rank_metrics
+from patentlens.operators.stats import paired, pearson_agg, pearson_parts, spearman
 from patentlens.plans import biblio
-from patentlens.plans.evaluation import MODELS, per_field_delta_tests
+from patentlens.plans.evaluation import MODELS, experiment_rows, per_field_auroc_gains, run_attributes
 from patentlens.session import work_dir
 from patentlens.sources.tables import read_table
 
@@ -47,20 +47,21 @@ def _cohort_members(spark: SparkSession, root: str) -> DataFrame:
     return field_membership(spark, root).select("patent_id", "field").join(debate_cohort(spark, root), "patent_id")
 
 
-def field_citation_covariates(spark: SparkSession, root: str) -> DataFrame:
-    """Per field: cohort size, label rates and mean citation measures."""
-    members = _cohort_members(spark, root)
-    labels = (biblio.forward_citation_label(spark, root)
-              .groupBy("patent_id").pivot("label_pct", list(biblio.DEFAULT_THRESHOLDS)).agg(F.max("y")))
-    labels = labels.select("patent_id", *[F.col(str(t)).alias(f"y_t{t}") for t in biblio.DEFAULT_THRESHOLDS])
-    pk = biblio.backward_citation_count(spark, root)
-    sk = biblio.non_patent_reference_count(spark, root)
-    tct = biblio.technology_cycle_time(spark, root).select("patent_id", "tct")
-    d = members.join(labels, "patent_id").join(pk, "patent_id").join(sk, "patent_id").join(tct, "patent_id")
-    return d.groupBy("field").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.avg(f"y_t{t}").alias(f"y_rate_t{t}") for t in biblio.DEFAULT_THRESHOLDS],
-        F.avg("pk").alias("pk_mean"), F.avg("sk").alias("sk_mean"), F.avg("tct").alias("tct_mean"))
+def field_citation_covariates(spark: SparkSession, root: str, only: Sequence[str] = CITATION_COVARIATES) -> DataFrame:
+    """Per field: cohort size, label rates and mean citation measures.
+
+    ``only`` names the covariates wanted; tables that only others need are not read.
+    """
+    d = _cohort_members(spark, root)
+    if any(c.startswith("y_rate_") for c in only):
+        labels = (biblio.forward_citation_label(spark, root)
+                  .groupBy("patent_id").pivot("label_pct", list(biblio.DEFAULT_THRESHOLDS)).agg(F.max("y")))
+        d = d.join(labels.select("patent_id", *[F.col(str(t)).alias(f"y_rate_t{t}") for t in biblio.DEFAULT_THRESHOLDS]), "patent_id")
+    for measure, plan in (("pk", biblio.backward_citation_count), ("sk", biblio.non_patent_reference_count),
+                          ("tct", biblio.technology_cycle_time)):
+        if f"{measure}_mean" in only:
+            d = d.join(plan(spark, root).select("patent_id", F.col(measure).alias(f"{measure}_mean")), "patent_id")
+    return d.groupBy("field").agg(*[(F.count(F.lit(1)) if c == "n" else F.avg(c)).alias(c) for c in only])
 
 
 def _shares(pairs: DataFrame, key: str) -> DataFrame:
@@ -144,12 +145,22 @@ def field_covariates_long(spark: SparkSession, root: str) -> DataFrame:
     return cov.select("field", stack.alias("_c")).select("field", "_c.covariate", "_c.value")
 
 
-def field_gain(spark: SparkSession, root: str, models: Sequence[str] | None = None) -> DataFrame:
-    """(label_pct, field, gain): mean over models of the per-field AUROC delta_mean."""
-    d = per_field_delta_tests(spark, root).where(F.col("metric") == "auroc")
-    if models is not None:
-        d = d.where(F.col("model").isin(list(models)))
-    return d.groupBy("label_pct", "field").agg(F.avg("delta_mean").alias("gain"))
+def field_covariate(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """(field, value) of one covariate."""
+    table = (field_citation_covariates(spark, root, [name]) if name in CITATION_COVARIATES
+             else field_concentration_covariates(spark, root))
+    return table.select("field", F.col(name).cast("double").alias("value"))
+
+
+def field_model_gain(spark: SparkSession, root: str, label_pct: int | None = None) -> DataFrame:
+    """(label_pct, field, model, gain): mean over seeds of the per-field AUROC gain."""
+    return (per_field_auroc_gains(spark, root, label_pct)
+            .groupBy("label_pct", "field", "model").agg(F.avg("delta").alias("gain")))
+
+
+def field_gain(spark: SparkSession, root: str, label_pct: int | None = None) -> DataFrame:
+    """(label_pct, field, gain): mean over models of the per-field AUROC gain."""
+    return field_model_gain(spark, root, label_pct).groupBy("label_pct", "field").agg(F.avg("gain").alias("gain"))
 
 
 def field_delta_correlation(spark: SparkSession, root: str) -> DataFrame:
@@ -168,22 +179,15 @@ def top_covariates_by_rho(spark: SparkSession, root: str, n: int = 5) -> DataFra
                     F.abs("spearman_rho").alias("abs_rho"), "p_value", "n_fields")
 
 
-def _gain_and_covariate(spark: SparkSession, root: str, label_pct: int, covariate: str,
-                        models: Sequence[str] | None = None) -> DataFrame:
-    g = field_gain(spark, root, models).where(F.col("label_pct") == label_pct)
-    cov = field_covariates_long(spark, root).where(F.col("covariate") == covariate)
-    return g.join(cov, "field").select("field", "gain", "value")
-
-
 def leave_one_field_out_rho(spark: SparkSession, root: str, label_pct: int = 5,
                             covariate: str = "pk_mean") -> DataFrame:
     """Spearman rho of gain vs a covariate with each field left out in turn, plus all fields."""
-    d = _gain_and_covariate(spark, root, label_pct, covariate)
+    d = field_gain(spark, root, label_pct).join(field_covariate(spark, root, covariate), "field")
     everything = Window.partitionBy(F.lit(0))
     # the per-field table is small: give each row the list of fields and drop one at a time
     drops = (d.withColumn("_all", F.collect_set("field").over(everything))
              .withColumn("dropped_field", F.explode("_all"))
-             .where(F.col("field") != F.col("dropped_field")).drop("_all"))
+             .withColumn("value", F.when(F.col("field") != F.col("dropped_field"), F.col("value"))).drop("_all"))
     full = d.withColumn("dropped_field", F.lit(None).cast("string"))
     r = spearman(drops.unionByName(full), ["dropped_field"], "value", "gain")
     return r.select("dropped_field", "spearman_rho", "p_value", F.col("n").alias("n_fields"))
@@ -210,13 +214,12 @@ def robustness_summary(spark: SparkSession, root: str, out_dir: str | None = Non
 def model_subset_sensitivity(spark: SparkSession, root: str, label_pct: int = 5,
                              covariate: str = "pk_mean") -> DataFrame:
     """Spearman rho of gain vs a covariate when the gain averages different model groups."""
-    parts = []
-    for name, models in MODEL_GROUPS.items():
-        d = _gain_and_covariate(spark, root, label_pct, covariate, models)
-        parts.append(d.withColumn("model_group", F.lit(name)))
-    d = parts[0]
-    for p in parts[1:]:
-        d = d.unionByName(p)
+    groups = spark.createDataFrame([(g, m) for g, models in MODEL_GROUPS.items() for m in models],
+                                   "model_group string, model string")
+    # a group without any run keeps its row
+    d = (groups.join(field_model_gain(spark, root, label_pct), "model", "left")
+         .groupBy("model_group", "field").agg(F.avg("gain").alias("gain"))
+         .join(field_covariate(spark, root, covariate), "field", "left"))
     r = spearman(d, ["model_group"], "value", "gain")
     return r.select("model_group", "spearman_rho", "p_value", F.col("n").alias("n_fields"))
 
@@ -224,10 +227,8 @@ def model_subset_sensitivity(spark: SparkSession, root: str, label_pct: int = 5,
 def two_predictor_gain(spark: SparkSession, root: str, label_pct: int = 5, x1: str = "pk_mean",
                        x2: str = "asg_hhi") -> DataFrame:
     """Variance of the per-field gain explained by one covariate versus two."""
-    g = field_gain(spark, root).where(F.col("label_pct") == label_pct)
-    cov = field_covariates_long(spark, root)
-    a = cov.where(F.col("covariate") == x1).select("field", F.col("value").alias("x1"))
-    b = cov.where(F.col("covariate") == x2).select("field", F.col("value").alias("x2"))
+    g = field_gain(spark, root, label_pct)
+    a, b = (field_covariate(spark, root, c).withColumnRenamed("value", x) for c, x in ((x1, "x1"), (x2, "x2")))
     d = g.join(a, "field").join(b, "field").where(
         F.col("gain").isNotNull() & F.col("x1").isNotNull() & F.col("x2").isNotNull())
     d = pearson_parts(pearson_parts(pearson_parts(d, [], "gain", "x1", "_a"), [], "gain", "x2", "_b"),
@@ -245,8 +246,8 @@ def two_predictor_gain(spark: SparkSession, root: str, label_pct: int = 5, x1: s
 
 def decision_rule_check(spark: SparkSession, root: str, label_pct: int = 5, cut: float = 11.0) -> DataFrame:
     """Run-or-skip rule on the mean backward-citation count, checked against the observed gain."""
-    g = field_gain(spark, root).where(F.col("label_pct") == label_pct).select("field", "gain")
-    pk = field_citation_covariates(spark, root).select("field", "pk_mean")
+    g = field_gain(spark, root, label_pct).select("field", "gain")
+    pk = field_citation_covariates(spark, root, ["pk_mean"])
     d = pk.join(g, "field")
     decision = F.when(F.col("pk_mean") < cut, "run").otherwise("skip")
     agrees = F.when(F.col("gain").isNull() | F.col("pk_mean").isNull(), F.lit(None)).otherwise(
@@ -255,6 +256,28 @@ def decision_rule_check(spark: SparkSession, root: str, label_pct: int = 5, cut:
                     agrees.alias("agrees"))
 
 
-def summary_json(row: dict) -> str:
-    """Compact JSON text of a summary record."""
-    return json.dumps(row, sort_keys=True)
+def external_cohort_check(spark: SparkSession, root: str, cut: float = 11.0, min_rows: int = 5) -> DataFrame:
+    """The run-or-skip rule on patents outside the fields it was derived from.
+
+    External patents are those of the cohort that have fields, none of which
+    has runs of its own.  Per threshold: their mean backward-citation count, the
+    decision, and the AUROC gain of the threshold-sweep runs on them alone.
+    """
+    home = experiment_rows(spark, root, "per_field").select("field").distinct().withColumn("home", F.lit(True))
+    # at most one row per field code
+    members = _cohort_members(spark, root).join(F.broadcast(home), "field", "left")
+    external = members.groupBy("patent_id").agg(F.count("home").alias("n_home")).where("n_home = 0").select("patent_id")
+    pk = external.join(biblio.backward_citation_count(spark, root), "patent_id").select(
+        F.struct(F.count(F.lit(1)).alias("n_patents"), F.avg("pk").alias("pk_mean")))
+
+    pred = experiment_rows(spark, root, "threshold_sweep")
+    attrs = run_attributes(pred).select("run_id", "label_pct", "config", "model", "seed")
+    scored = clean_scores(pred, ["run_id"]).withColumn("patent_id", strip_ws("patent_id")).join(external, "patent_id", "left_semi")
+    auroc = rank_metrics(scored, ["run_id"]).where(F.col("n") >= min_rows).select("run_id", "auroc").join(attrs, "run_id")
+    pairs = paired(auroc.where("config = 'BIBLIO+6focal'"), auroc.where("config = 'BIBLIO'"), ["label_pct", "model", "seed"], "auroc")
+    gains = (pairs.groupBy("label_pct", "model").agg(F.avg("delta").alias("gain"), F.count(F.lit(1)).alias("n"))
+             .groupBy("label_pct").agg(F.avg("gain").alias("gain"), F.sum("n").alias("n_pairs")))
+    out = attrs.select("label_pct").distinct().join(gains, "label_pct", "left").withColumn("pk", pk.scalar()).select("*", "pk.*")
+    decision = F.when(F.col("pk_mean") < cut, "run").when(F.col("pk_mean") >= cut, "skip")
+    return out.select("label_pct", "n_patents", "pk_mean", decision.alias("decision"), "gain",
+                      F.coalesce("n_pairs", F.lit(0)).cast("long").alias("n_pairs"))

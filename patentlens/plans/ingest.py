@@ -2,6 +2,8 @@
 
 * ``bulk_patent_ingest`` cleans the six bulk patent tables (typed read, id
   normalisation, de-duplication) and writes them.
+* ``load_bulk_text`` loads the same tables from tab-separated text without
+  altering a value and keeps the lines that it rejects.
 * ``debate_trace_validation`` and ``persona_reply_parse`` check recorded
   debates and raw persona replies against the response format and split
   valid rows from quarantined ones with their reasons.
@@ -16,6 +18,8 @@ the session's checkpoint root is used.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +27,7 @@ from pyspark.sql import types as T
 from patentlens.functions.columns import PERSONAS, clean_cited_id, strip_ws
 from patentlens.plans.debate import traces
 from patentlens.session import checkpoint_root, work_dir
-from patentlens.sources.tables import BULK_TABLES, SCHEMAS, read_table, table_path
+from patentlens.sources.tables import BULK_TABLES, SCHEMAS, read_delimited, read_table, table_path
 
 SORTED_PERSONAS = sorted(PERSONAS)
 ACTION_WORDS = ["Support", "Attack"]
@@ -57,6 +61,31 @@ def bulk_patent_ingest(spark: SparkSession, root: str, out_dir: str | None = Non
                                          "rows_written bigint")
 
 
+def load_bulk_text(spark: SparkSession, folder: str, out_dir: str | None = None, sep: str = "\t") -> DataFrame:
+    """Load ``<folder>/<table>.tsv`` of the six bulk tables as typed Parquet tables; report what was loaded.
+
+    Lines that do not fit the columns go to the table ``rejected`` with the
+    name of their table.  Each text file is parsed once.
+    """
+    target, reports = out_dir or work_dir(spark, "load_bulk_text"), []
+    for name in BULK_TABLES:
+        columns = SCHEMAS[name].fieldNames()
+        staged = f"{target}/parsed/{name}"
+        (read_delimited(spark, f"{folder.rstrip('/')}/{name}.tsv", name, sep)
+         .withColumn("fits", F.col("rejected").isNull()).write.partitionBy("fits").parquet(staged))
+        parsed = spark.read.schema(T.StructType([*SCHEMAS[name].fields, T.StructField("rejected", T.StringType()),
+                                                 T.StructField("fits", T.BooleanType())])).parquet(staged)
+        parsed.where("fits").select(*columns).write.parquet(table_path(target, name))
+        (parsed.where("not fits").select(F.lit(name).alias("table_name"), F.col("rejected").alias("line"))
+         .write.mode("append").parquet(table_path(target, "rejected")))
+        texts = [f.name for f in SCHEMAS[name].fields if isinstance(f.dataType, T.StringType)]
+        reports.append(parsed.agg(
+            F.lit(name).alias("table_name"), F.count_if("fits").alias("rows_loaded"), F.count_if(~F.col("fits")).alias("rows_rejected"),
+            F.coalesce(F.sum(F.when(F.col("fits"), sum(F.col(c).isNull().cast("long") for c in columns))), F.lit(0)).alias("null_cells"),
+            F.coalesce(F.sum(F.when(F.col("fits"), sum(F.coalesce(F.length(c), F.lit(0)).cast("long") for c in texts))), F.lit(0)).alias("text_chars")))
+    return reduce(DataFrame.unionByName, reports)
+
+
 # ------------------------------------------------------------------ debate traces
 
 def _not_exactly(values: F.Column, expected: list[str]) -> F.Column:

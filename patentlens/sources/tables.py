@@ -163,3 +163,18 @@ def signals(spark: SparkSession, root: str) -> DataFrame:
     """Variable-selection evidence with NaN values turned into NULL."""
     df = read_table(spark, root, "selection_signal")
     return df.withColumn("value", F.when(F.isnan("value"), None).otherwise(F.col("value")))
+
+
+def read_delimited(spark: SparkSession, path: str, name: str, sep: str = "\t") -> DataFrame:
+    """Read a table from delimited text with a header line; ``rejected`` holds lines that do not fit.
+
+    Text stands in double quotes, inner ones doubled; it may hold separators,
+    line breaks and backslashes.  An unquoted empty field is null, a quoted one
+    an empty text.  ``path`` is a file or a folder of files.  Since text may
+    hold line breaks, one task reads a file, so large tables belong in many.
+    """
+    schema = T.StructType([*SCHEMAS[name].fields, T.StructField("rejected", T.StringType())])
+    return (spark.read.schema(schema).option("columnNameOfCorruptRecord", "rejected")
+            .options(sep=sep, header=True, quote='"', escape='"', multiLine=True, lineSep="\n", dateFormat="yyyy-MM-dd",
+                     # a text that no table holds: empty texts must not count as null
+                     nullValue="\ufdd0", emptyValue="").csv(path))
