@@ -18,9 +18,9 @@ from patentlens.llm.worktables import WorkTables
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that pass the quality rules, judged beside the labelled good ones."""
-    trusted = trusted_documents(spark.read.parquet(f"{root}/labels.parquet"))
-    return quality_verdicts(docs, trusted).where("kept").select("doc.*")
+    """Documents that pass the quality rules, judged beside the labelled good and toxic ones."""
+    labels = spark.read.parquet(f"{root}/labels.parquet")
+    return quality_verdicts(docs, trusted_documents(labels), labels).where("kept").select("doc.*")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
