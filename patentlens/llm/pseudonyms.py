@@ -4,7 +4,8 @@ Each value found is turned into numbers with a fixed range each (digits,
 letters, bytes of an address, days), and a keyed Feistel network permutes them
 within their ranges.  The pseudonym has the format of the original, different
 originals get different pseudonyms, and equal ones stay equal in all documents.
-Check digits and calendar days stay valid.
+Check digits and calendar days stay valid.  Long numbers without a valid check
+digit, such as order numbers and time stamps, are no accounts and stay.
 
 Everything is a Spark SQL expression; texts without a finding are left as they are.
 """
@@ -69,11 +70,10 @@ def _check_digit(digits: Column) -> Column:
 
 
 def _account(value: Column, key: str) -> Column:
-    """Permute all digits but the last, which keeps its distance from the check digit."""
-    digits = lambda c: F.regexp_replace(c, r"\D", "")
+    """Permute all digits but the last and add their check digit; no valid check digit, no change."""
+    check = lambda c: _check_digit(F.regexp_replace(c, r"\D", "")).cast("string")
     body = F.substring(value, F.lit(1), F.length(value) - 1)
-    return _with(_signs(body, key), lambda new: F.concat(new, F.pmod(
-        F.right(value, F.lit(1)).cast("int") - _check_digit(digits(body)) + _check_digit(digits(new)), F.lit(10)).cast("string")))
+    return F.when(F.right(value, F.lit(1)) == check(body), _with(_signs(body, key), lambda new: F.concat(new, check(new)))).otherwise(value)
 
 
 def _address(value: Column, key: str) -> Column:
@@ -115,8 +115,9 @@ def pseudonymise_documents(docs: DataFrame, key: str | None = None) -> DataFrame
     """All rows and columns of ``docs``, with personal values in ``text`` replaced.
 
     ``key`` defaults to the session's ``spark.patentlens.pseudonymKey``.
-    Accounts and cards, telephone and identity numbers, network addresses,
-    mail addresses (the part before the @) and calendar dates are replaced.
+    Accounts and cards (numbers that pass the mod-10 test), telephone and
+    identity numbers, network addresses, mail addresses (the part before the @)
+    and calendar dates are replaced.
     Texts keep their length; null and empty texts stay as they are.
     """
     key = key or docs.sparkSession.conf.get(KEY_SETTING, "patentlens")

@@ -24,7 +24,7 @@ def shape(text):
 
 
 def test_values_keep_their_format_and_validity(spark):
-    values = ["+1 (017) 555-7713", "078-05-1120", "4111111111111111", "4111 1111 1111 1112", "7536784127813050", "Ann.26@mail6.example.com", "212-555-0187"]
+    values = ["+1 (017) 555-7713", "078-05-1120", "4111111111111111", "4111 1111 1111 1111", "7536784127813050", "Ann.26@mail6.example.com", "212-555-0187"]
     out = replaced(spark, [f"é {v}### {v}, {v}!!" for v in values])
     for value, text in zip(values, out):
         new = re.fullmatch(r"é (.*)### \1, \1!!", text)[1]
@@ -34,6 +34,12 @@ def test_values_keep_their_format_and_validity(spark):
     assert out[5].startswith("é ") and out[5].endswith("@mail6.example.com!!") and out[0].startswith("é +1 (")
 
 
+def test_long_numbers_without_check_digit_stay(spark):
+    texts = ["card 4111 1111 1111 1112", "order 2024000000000018", "at 1700000000001 ms", "no. 1234567890123456789"]
+    assert all(luhn(t) for t in texts)
+    assert replaced(spark, texts) == texts
+
+
 def test_addresses_and_dates_stay_valid(spark):
     texts = ["1.43.173.185", "255.255.255.255", "2024-02-29", "31.12.1999", "02/28/1850", "2023-02-30", "99/99/1999", "256.1.1.1", "1.2.3.4.5"]
     out = replaced(spark, texts)
