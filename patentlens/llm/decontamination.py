@@ -2,8 +2,9 @@
 
 A spaced seed hashes the words at fixed offsets and ignores those between, so
 a passage is still found after single words were replaced.  The two masks
-catch every run of 13 words in which at most two words differ.  Hits only say
-where to look: around each, document and benchmark item are laid side by side
+catch every run of 13 words in which at most two words differ.  Shorter items
+have masks for their own length, which leave out every choice of words that may
+differ.  Hits only say where to look: around each, document and benchmark item are laid side by side
 and their words compared.
 
 Words are compared in lower case, without punctuation and symbols.
@@ -12,6 +13,8 @@ Words are compared in lower case, without punctuation and symbols.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +23,9 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from patentlens.llm.windows import BYTE_VALUES, Hasher, mixed, single_texts, text_blocks
 from patentlens.llm.worktables import WorkTables
 
+#: For runs of ``LONG`` words and more.
 MASKS = ((0, 1, 2, 4, 6, 7), (0, 1, 4, 5, 8, 9))
+LONG = 13
 OFFSET_VALUES = np.random.default_rng(8).integers(0, 2**63, 16).astype(np.uint64) | np.uint64(1)
 #: The filter of benchmark seeds has so many bits, whatever the benchmark's size.
 FILTER_BITS = 1 << 24
@@ -38,26 +43,46 @@ def _words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return Hasher(BYTE_VALUES[data]).ranges(starts, ends), np.searchsorted(starts, bounds)
 
 
-def _seeds(words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each mask, the places where it fits into a row, and their hashes."""
-    row_end = np.repeat(bounds[1:], np.diff(bounds))
-    for number, mask in enumerate(MASKS):
-        n = max(0, len(words) - mask[-1])
-        seed = np.full(n, number, np.uint64)
-        for offset in mask:
-            seed += words[offset:offset + n] * OFFSET_VALUES[offset]
-        at = np.flatnonzero(np.arange(n) + mask[-1] < row_end[:n])
-        yield at, mixed(seed[at])
+def short_masks(length: int, agree: float) -> list[tuple[int, ...]]:
+    """Masks for a run of ``length`` words of which the share ``agree`` must be the same.
+
+    Whichever of the other words differ, one mask has none of them: the run is
+    cut into two blocks more than words may differ, and each mask is a pair of
+    blocks.  If no word may differ, the one mask is the whole run.
+    """
+    wrong = length - ceil(agree * length)
+    blocks = np.array_split(np.arange(length), wrong + 2 if wrong else 1)
+    return [tuple(np.concatenate(pair).tolist()) for pair in combinations(blocks, min(2, len(blocks)))]
 
 
-def _seed_rows(bits: np.ndarray | None = None):
+def _seeds(words: np.ndarray, bounds: np.ndarray, masks: dict[int, list], longest: int | None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each mask, the places where it fits into a row, and their hashes.
+
+    ``masks`` has those for each length of a run.  With ``longest``, a row has
+    only the seeds for its own length, or for ``longest`` if it has more words.
+    """
+    n_words = np.diff(bounds)
+    row_end, run = np.repeat(bounds[1:], n_words), np.repeat(np.minimum(n_words, longest or 0), n_words)
+    for length, group in masks.items():
+        for number, mask in enumerate(group):
+            span = length if length < LONG else mask[-1] + 1
+            n = max(0, len(words) - span + 1)
+            seed = np.full(n, length * 16 + number, np.uint64)
+            for offset in mask:
+                seed += words[offset:offset + n] * OFFSET_VALUES[offset]
+            fits = np.arange(n) + span <= row_end[:n]
+            at = np.flatnonzero(fits if longest is None else fits & (run[:n] == length))
+            yield at, mixed(seed[at])
+
+
+def _seed_rows(masks: dict[int, list], longest: int | None = None, bits: np.ndarray | None = None):
     """All seeds of each text, or those that the filter lets through."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("key").to_numpy(zero_copy_only=False)
             for first, data, bounds in text_blocks(batch.column("text")):
                 words, bounds = _words(data, bounds)
-                for at, seed in _seeds(words, bounds):
+                for at, seed in _seeds(words, bounds, masks, longest):
                     if bits is not None:
                         slot = seed % np.uint64(FILTER_BITS)
                         hit = (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)) == 1
@@ -117,7 +142,8 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, run: int = 13, agr
     which the share ``agree`` is the same word in both.  Returns one row per
     document, item and alignment: key (xxhash64 of the text), doc_id, item_id,
     start and until (words of the document) and n_same.  Items of fewer than
-    eight words hold no seed and never match; null texts count as empty.
+    five words match word for word only; null texts count as empty and items
+    without words never match.
     Repeated rows and ids are reported once for each row of ``docs``; other
     columns of both tables are left out.
     """
@@ -125,10 +151,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, run: int = 13, agr
     texts = docs.select("doc_id", F.lower(F.coalesce("text", F.lit(""))).alias("text"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("key"))
     items = (benchmark.select("item_id", F.lower(F.coalesce("text", F.lit(""))).alias("text")).distinct()
              .withColumn("key", F.xxhash64("item_id", "text")))
-    seeds = work.write("seeds", items.select("key", "text").mapInArrow(_seed_rows(), SEEDS))
     words = items.mapInArrow(_item_words, "key long, item_id long, words array<long>")
+    longest = min(run, LONG)
+    lengths = [n for n, in words.select(F.least(F.size("words"), F.lit(longest))).distinct().collect() if n]
+    masks = {n: MASKS if n == LONG else short_masks(n, agree) for n in sorted(lengths)}
+    seeds = work.write("seeds", items.select("key", "text").mapInArrow(_seed_rows(masks, longest), SEEDS))
 
-    hits = texts.select("key", "text").mapInArrow(_seed_rows(_filter(seeds)), SEEDS)
+    hits = texts.select("key", "text").mapInArrow(_seed_rows(masks, bits=_filter(seeds)), SEEDS)
     places = seeds.select("seed", F.col("key").alias("item"), F.col("place").alias("item_place"))
     found = (hits.join(places, "seed").select("key", "item", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
              .join(words.withColumnRenamed("key", "item"), "item")

@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import combinations
 
 from patentlens.llm import decontamination
 
@@ -13,7 +14,7 @@ def made_up_rows():
     rng = random.Random(11)
     words = [a + b for a in ("Wind", "é", "salt", "ash") for b in "abcdefghijklmnop"]
     passage = lambda n: [rng.choice(words) for _ in range(n)]
-    items = [passage(n) for n in (8, 12, 13, 20, 60, 60, 5)]
+    items = [passage(n) for n in (8, 12, 13, 20, 60, 60, 5, 10, 9, 3)]
     docs = []
     for item in items * 6:
         copy = list(item)
@@ -34,7 +35,7 @@ def expected(rows, items, run=13):
         for item_id, text, _ in items:
             item = split(text)
             length = min(run, len(item))
-            if length >= 8 and any(sum(x == y for x, y in zip(doc[a:a + length], item[b:b + length])) >= 0.8 * length
+            if length and any(sum(x == y for x, y in zip(doc[a:a + length], item[b:b + length])) >= 0.8 * length
                                    for a in range(len(doc) - length + 1) for b in range(len(item) - length + 1)):
                 out.add((r[0], item_id))
     return out
@@ -44,12 +45,17 @@ def test_overlaps_equal_brute_force(spark):
     rows, items = made_up_rows()
     got = decontamination.benchmark_overlaps(spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, ITEMS)).collect()
     pairs, want = {(r.doc_id, r.item_id) for r in got}, expected(rows, items)
-    assert pairs <= want
-    # runs of the full 13 words are always found; shorter items may be missed after a substitution
-    assert {p for p in want if p[1] >= 2} <= pairs
+    assert pairs == want
     assert len(pairs) > 20
 
 
+def test_short_masks_avoid_all_words_that_may_differ():
+    for length in range(1, 13):
+        masks = decontamination.short_masks(length, 0.8)
+        for wrong in combinations(range(length), length // 5):
+            assert any(not set(mask) & set(wrong) for mask in masks)
+
+
 def test_clean_rows_stay_with_all_columns(spark):
     rows, items = made_up_rows()
     docs, benchmark = spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, ITEMS)
