@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,8 @@ from patentlens.session import work_dir
 #: A shard is closed once it holds so many ids; a longer document has its own.
 SHARD_TOKENS = 1 << 22
 BLOCK_BITS = 4096
-#: Words whose ids a task remembers before it starts afresh, and their greatest length.
-REMEMBERED, SHORT = 500_000, 60
+#: Words whose ids a Python worker remembers before it starts afresh, and their greatest length.
+REMEMBERED, SHORT = 1_000_000, 60
 SHARD = ("n_tokens long, doc_ids array<long>, ends array<long>, zeros array<long>, planes array<binary>, ones array<binary>")
 
 
@@ -41,7 +42,9 @@ class WaveletMatrix:
     @classmethod
     def of(cls, ids: np.ndarray) -> WaveletMatrix:
         zeros, planes, ones = [], [], []
-        for digit in reversed(range(max(1, int(ids.max(initial=0)).bit_length()))):
+        digits = max(1, int(ids.max(initial=0)).bit_length())
+        ids = ids.astype(np.uint16 if digits <= 16 else np.uint32)
+        for digit in reversed(range(digits)):
             bits = (ids >> digit & 1).astype(bool)
             plane = np.packbits(bits)
             counts = np.add.reduceat(np.bitwise_count(plane), np.arange(0, len(plane), BLOCK_BITS // 8), dtype=np.int64) if len(plane) else []
@@ -110,13 +113,13 @@ class WaveletMatrix:
 
     def ids(self) -> np.ndarray:
         """The whole sequence."""
-        ids = np.zeros(self.size, np.uint32)
+        ids = np.zeros(self.size, np.uint16 if len(self.zeros) <= 16 else np.uint32)
         for digit, (plane, zeros) in enumerate(zip(reversed(self.planes), reversed(self.zeros))):
             bits = np.unpackbits(plane, count=self.size).astype(bool)
             above = np.empty_like(ids)
-            above[~bits], above[bits] = ids[:zeros], ids[zeros:] | np.uint32(1 << digit)
+            above[~bits], above[bits] = ids[:zeros], ids[zeros:] | ids.dtype.type(1 << digit)
             ids = above
-        return ids
+        return ids.astype(np.uint32)
 
 
 class _Words:
@@ -145,10 +148,16 @@ class _Words:
         return ids
 
 
+@lru_cache(1)
+def _words(description: str) -> _Words:
+    """The encoder of a tokenizer; the next tasks of the same worker find it filled."""
+    return _Words(description)
+
+
 def _shards(description: str, end: int, shard_tokens: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives a task one core
-        words, shard = _Words(description), TaskContext.get().partitionId() << 32
+        words, shard = _words(description), TaskContext.get().partitionId() << 32
         doc_ids, parts, size = [], [], 0
 
         def closed() -> pa.RecordBatch:
@@ -213,20 +222,21 @@ def _from_shards(spark: SparkSession, path: str, found, schema: str) -> DataFram
     return _read(spark, path).mapInArrow(run, f"shard long, {schema}")
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """All documents of the files: doc_id, start, n_tokens, and their ids as little-endian 32-bit numbers.
-
-    ``start`` is the number of ids in all documents before it.
-    """
+def shard_documents(spark: SparkSession, path: str) -> DataFrame:
+    """All documents of the files: shard, doc_id, place in the shard, n_tokens, and ids as little-endian 32-bit numbers."""
     def found(matrix: WaveletMatrix, doc_ids: list, ends: np.ndarray) -> Iterator[dict]:
         ids, starts = matrix.ids().astype("<u4", copy=False), np.append(0, ends[:-1])
         for i in range(0, len(ends), 1000):
             spans = list(zip(starts[i:i + 1000], ends[i:i + 1000]))
             yield {"doc_id": pa.array(doc_ids[i:i + 1000], pa.int64()), "place": starts[i:i + 1000], "n_tokens": np.array([b - a for a, b in spans]),
                    "tokens": pa.array([ids[a:b].tobytes() for a, b in spans], pa.binary())}
-    documents = _from_shards(spark, path, found, "doc_id long, place long, n_tokens long, tokens binary")
-    starts = shard_starts(spark, path).select("shard", F.col("start").alias("before"))
-    return documents.join(starts, "shard").select("doc_id", (F.col("before") + F.col("place")).alias("start"), "n_tokens", "tokens")
+    return _from_shards(spark, path, found, "doc_id long, place long, n_tokens long, tokens binary")
+
+
+def with_starts(documents: DataFrame, path: str) -> DataFrame:
+    """Put ``start``, the number of ids in all documents before it, for shard and place of each document."""
+    starts = shard_starts(documents.sparkSession, path).select("shard", F.col("start").alias("before"))
+    return documents.join(starts, "shard").withColumn("start", F.col("before") + F.col("place")).drop("shard", "place", "before")
 
 
 def count_tokens(spark: SparkSession, path: str, tokens: Sequence[int]) -> DataFrame:
@@ -259,4 +269,5 @@ def token_file_digest(spark: SparkSession, root: str, out_dir: str | None = None
     """Write the token files of all documents, read them back, and give place, length and checksum of each document."""
     path = f"{out_dir or work_dir(spark, 'token-files')}/tokens"
     write_token_files(spark.read.parquet(f"{root}/documents.parquet"), path)
-    return read_documents(spark, path).select("doc_id", "start", "n_tokens", F.crc32("tokens").alias("ids_crc32"))
+    documents = shard_documents(spark, path).withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
+    return with_starts(documents, path).select("doc_id", "start", "n_tokens", "ids_crc32")

@@ -38,7 +38,7 @@ def test_files_hold_what_the_library_gives(spark, tmp_path):
     for row, tokens in zip(ordered, ids):
         want.append((row[1], start, len(tokens), np.array(tokens, "<u4").tobytes()))
         start += len(tokens)
-    found = token_files.read_documents(spark, f"{tmp_path}/tokens").collect()
+    found = token_files.with_starts(token_files.shard_documents(spark, f"{tmp_path}/tokens"), f"{tmp_path}/tokens").select("doc_id", "start", "n_tokens", "tokens").collect()
     assert sorted(((r[0], r[1], r[2], bytes(r[3])) for r in found), key=lambda r: r[1]) == want
 
     asked = [1, ids[40][0], 48_000, 10**7]
