@@ -23,8 +23,9 @@ DEFAULT_KEYWORDS = [
     "knock sensor", "camshaft", "crankshaft", "turbocharger", "diesel",
 ]
 
-# Words that would leak the label (future citations) into a debate prompt.
-DEFAULT_BANNED_TOKENS = ["citation", "cited", "forward", "citations", "impact"]
+# Words that would tell a debate which technology domain the patents come from.
+DEFAULT_BANNED_TOKENS = ["combustion", "engine", "fuel", "hybrid", "turbo", "cylinder", "piston", "injection", "ignition",
+                         "valve", "EGR", "ICE", "EV", "vehicle", "autonomous"]
 
 # The five debate personas, in their canonical spelling.
 PERSONAS = ["Technology", "Application", "User", "Ecosystem", "BusinessModel"]

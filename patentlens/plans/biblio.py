@@ -382,7 +382,7 @@ def patent_universe(spark: SparkSession, root: str, keywords: Sequence[str] = DE
 
 def banned_token_check(spark: SparkSession, root: str,
                        tokens: Sequence[str] = DEFAULT_BANNED_TOKENS) -> DataFrame:
-    """Patents whose title or abstract contains label-leaking tokens."""
+    """Patents whose title or abstract holds words that give away the domain."""
     pat = patents(spark, root)
     counts = [(count_phrase("title", t) + count_phrase("abstract", t)).alias(f"_c{i}")
               for i, t in enumerate(tokens)]

@@ -13,11 +13,14 @@ pro turns predict 1 and anti turns 0.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from patentlens.functions.columns import PERSONAS, binary_entropy
+from patentlens.functions.columns import PERSONAS, binary_entropy, strip_ws
 from patentlens.sources.tables import TURN, VALIDATION, read_table
 
 
@@ -48,9 +51,9 @@ DEBATE_VARIABLES = [
 
 # ------------------------------------------------------------------ inputs
 
-def traces(spark: SparkSession, root: str) -> DataFrame:
+def traces(spark: SparkSession, root: str, tables: Sequence[str] = ("debate_trace",)) -> DataFrame:
     """Distinct debate attempts with NULL rounds replaced by empty ones."""
-    d = read_table(spark, root, "debate_trace").dropDuplicates(["trace_id"])
+    d = reduce(DataFrame.unionByName, [read_table(spark, root, t).dropDuplicates(["trace_id"]) for t in tables])
     return (d.withColumn("rounds", F.transform(F.coalesce("rounds", F.array().cast(T.ArrayType(T.ArrayType(TURN)))),
                                                lambda rd: F.coalesce(rd, _no_turns())))
             .withColumn("validations", F.transform(
@@ -63,6 +66,13 @@ def complete_traces(spark: SparkSession, root: str) -> DataFrame:
     return traces(spark, root).where(F.col("termination_round").isNotNull())
 
 
+def latest_complete_attempts(spark: SparkSession, root: str, tables: Sequence[str] = ("debate_trace",)) -> DataFrame:
+    """Per patent and prompt version, the complete attempt that started last, ties by larger trace_id."""
+    complete = traces(spark, root, tables).where(F.col("termination_round").isNotNull()).withColumn("patent_id", strip_ws("patent_id"))
+    newest = Window.partitionBy("patent_id", "prompt_version").orderBy(F.col("started_at").desc(), F.col("trace_id").desc())
+    return complete.withColumn("_r", F.row_number().over(newest)).where(F.col("_r") == 1).drop("_r")
+
+
 def _span(lo, hi) -> Column:
     """Integers lo..hi, empty when hi < lo."""
     lo = F.lit(lo) if isinstance(lo, int) else lo

@@ -222,6 +222,37 @@ def forward_selection_path(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def debate_variable_contribution(spark: SparkSession, root: str) -> DataFrame:
+    """Shapley value of each debate variable in the AUROC gain of the subset search.
+
+    A subset is a bit mask over the sorted variable names.  Every run of a set
+    meets, in one join for all variables, the runs of the same model and seed
+    that lack exactly one of its variables.  Up to 63 variables fit a mask.
+    """
+    pred = experiment_rows(spark, root, "subset_search")
+    runs = run_attributes(pred).select("run_id", "config", "model", "seed").join(
+        run_rank_table(pred).where("auroc is not null").select("run_id", "auroc"), "run_id")
+    runs = runs.withColumn("names", F.when(F.col("config") == "BIBLIO_ONLY", F.array().cast("array<string>"))
+                           .otherwise(F.array_distinct(F.split("config", r"\+"))))
+    # the grid's few variable names, as one array
+    names = run_attributes(pred).where("config <> 'BIBLIO_ONLY'").select(F.explode(F.split("config", r"\+")).alias("v"))
+    all_names = names.select(F.array_sort(F.collect_set("v"))).scalar()
+    runs = runs.withColumn("all_names", all_names)
+    bit = lambda name: F.call_function("shiftleft", F.lit(1).cast("long"), (F.array_position("all_names", name) - 1).cast("int"))
+    mask = F.when(F.size("all_names") > 63, F.raise_error(F.lit("more than 63 variables"))).otherwise(
+        F.aggregate("names", F.lit(0).cast("long"), lambda m, name: m.bitwiseOR(bit(name))))
+    runs = runs.withColumn("mask", mask)
+    larger = runs.select("model", "seed", "auroc", "mask", F.explode("names").alias("variable"), "all_names")
+    larger = larger.select("model", "seed", "variable", F.col("auroc").alias("with_it"), F.col("mask").bitwiseXOR(bit(F.col("variable"))).alias("mask"))
+    pairs = larger.join(runs.select("model", "seed", "mask", "auroc"), ["model", "seed", "mask"])
+    gain = F.col("with_it") - F.col("auroc")
+    by_size = pairs.groupBy("variable", F.bit_count("mask").alias("size")).agg(
+        F.avg(gain).alias("gain"), F.count_if(gain > 0).alias("wins"), F.count(F.lit(1)).alias("n"))
+    return by_size.groupBy("variable").agg(
+        F.max(F.when(F.col("size") == 0, F.col("gain"))).alias("alone_gain"), F.avg("gain").alias("contribution"),
+        F.sum("wins").alias("wins"), F.sum("n").alias("n_pairs"))
+
+
 # ---------------------------------------------------------------- threshold sweep
 
 def _metric_runs(pred: DataFrame, with_f1: bool = False) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patentlens.functions.columns import strip_ws
@@ -109,17 +109,11 @@ def bibliometric_features(spark: SparkSession, root: str) -> DataFrame:
                       *[c for c in bibliometric_table(spark, root).columns if c != "patent_id"])
 
 
-def latest_complete_attempts(spark: SparkSession, root: str, version: str = "v0") -> DataFrame:
-    """The latest complete attempt (started_at, then trace_id) per patent of a prompt version."""
-    t = debate.complete_traces(spark, root).where(F.col("prompt_version") == version)
-    w = Window.partitionBy("patent_id").orderBy(F.col("started_at").desc(), F.col("trace_id").desc())
-    return t.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r")
-
-
 def cohort_feature_frame(spark: SparkSession, root: str) -> DataFrame:
     """Bibliometric and debate variables, fields and labels per cohort patent."""
     cohort = debate_cohort(spark, root)
-    deb = debate.debate_variable_frame(latest_complete_attempts(spark, root), ["patent_id"])
+    deb = debate.debate_variable_frame(
+        debate.latest_complete_attempts(spark, root).where(F.col("prompt_version") == "v0"), ["patent_id"])
     labels = (biblio.forward_citation_label(spark, root)
               .groupBy("patent_id").pivot("label_pct", list(biblio.DEFAULT_THRESHOLDS)).agg(F.max("y")))
     labels = labels.select("patent_id", *[F.col(str(t)).alias(f"y_t{t}") for t in biblio.DEFAULT_THRESHOLDS])

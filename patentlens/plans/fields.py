@@ -13,11 +13,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patentlens.functions.columns import field_tokens, strip_ws
+from patentlens.functions.columns import DEFAULT_KEYWORDS, field_tokens, strip_ws
 from patentlens.operators.metrics import clean_scores, rank_metrics
 from patentlens.operators.stats import paired, pearson_agg, pearson_parts, spearman
-from patentlens.plans import biblio
-from patentlens.plans.evaluation import MODELS, experiment_rows, per_field_auroc_gains, run_attributes
+from patentlens.plans import biblio, debate
+from patentlens.plans.evaluation import MODELS, experiment_rows, per_field_auroc_gains, run_attributes, run_rank_table
 from patentlens.session import work_dir
 from patentlens.sources.tables import read_table
 
@@ -71,16 +71,26 @@ def _shares(pairs: DataFrame, key: str) -> DataFrame:
     return counts.withColumn("share", F.col("c") / F.sum("c").over(in_field))
 
 
+def owner_weights(spark: SparkSession, root: str, members: DataFrame, tops: Sequence[int]) -> DataFrame:
+    """Per field with owners: asg_hhi, and top<n>_share of its n largest owners for each n of ``tops``.
+
+    Tasks keep only the largest owners that they see of a field, so none ranks all of them.
+    """
+    owners = (read_table(spark, root, "patent_assignee")
+              .select(strip_ws("patent_id").alias("patent_id"), "assignee_id").distinct())
+    counts = members.join(owners, "patent_id").groupBy("field", "assignee_id").agg(F.count(F.lit(1)).alias("c"))
+    total = counts.groupBy("field").agg(F.sum("c").alias("all"), F.sum(F.col("c") * F.col("c")).alias("squares"))
+    by_size = Window.partitionBy("field").orderBy(F.col("c").desc(), "assignee_id")
+    largest = counts.withColumn("_r", F.row_number().over(by_size)).where(F.col("_r") <= max(tops)).groupBy("field").agg(
+        *[F.sum(F.when(F.col("_r") <= n, F.col("c")).otherwise(0)).alias(f"top{n}") for n in tops])
+    return total.join(largest, "field").select("field", (F.col("squares") / F.col("all") / F.col("all")).alias("asg_hhi"),
+                                               *[(F.col(f"top{n}") / F.col("all")).alias(f"top{n}_share") for n in tops])
+
+
 def field_concentration_covariates(spark: SparkSession, root: str) -> DataFrame:
     """Per field: owner concentration and classification diversity of cohort patents."""
     members = _cohort_members(spark, root)
-    owners = (read_table(spark, root, "patent_assignee")
-              .select(strip_ws("patent_id").alias("patent_id"), "assignee_id").distinct())
-    asg = _shares(members.join(owners, "patent_id"), "assignee_id")
-    top = Window.partitionBy("field").orderBy(F.col("c").desc(), "assignee_id")
-    asg = (asg.withColumn("_r", F.row_number().over(top)).groupBy("field").agg(
-        F.sum(F.col("share") * F.col("share")).alias("asg_hhi"),
-        F.sum(F.when(F.col("_r") <= 5, F.col("share")).otherwise(0.0)).alias("top5_share")))
+    asg = owner_weights(spark, root, members, [5])
 
     classes = biblio.class_rows(spark, root)
     sub_pairs = members.join(classes.select("patent_id", "subclass_key").distinct(), "patent_id")
@@ -101,6 +111,28 @@ def field_concentration_covariates(spark: SparkSession, root: str) -> DataFrame:
     return out.fillna({"subclass_distinct": 0, "maingroup_distinct": 0}).select("field", *CONCENTRATION_COVARIATES)
 
 
+def field_effect_covariates(spark: SparkSession, root: str, keywords: Sequence[str] = DEFAULT_KEYWORDS) -> DataFrame:
+    """Per field: AUROC of the bibliometric baseline, weight of the ten largest owners, and mean debate signals.
+
+    Debate signals come from the latest complete v0 attempt of each patent; they
+    are null for fields without any.
+    """
+    members = _cohort_members(spark, root)
+    runs = experiment_rows(spark, root, "per_field").where("config = 'BIBLIO'")
+    baseline = (run_rank_table(runs).join(run_attributes(runs), "run_id").groupBy("field", "label_pct", "model").agg(F.avg("auroc").alias("auroc"))
+                .groupBy("field").agg(F.avg("auroc").alias("bl_auroc")))
+    owners = owner_weights(spark, root, members, [10]).select("field", "top10_share")
+    related = biblio.assignee_portfolio_size(spark, root, keywords).select("patent_id", "ckh")
+    signals = ["h_final", "delta_h", "semantic_coherence"]
+    attempts = debate.latest_complete_attempts(spark, root).where("prompt_version = 'v0'").select(
+        "patent_id", F.lit(1).alias("debated"), *debate.confidence_dynamics_cols(), debate.semantic_coherence_col())
+    patents = members.join(related, "patent_id", "left").join(attempts, "patent_id", "left")
+    means = patents.groupBy("field").agg(F.count("debated").alias("n_debated"), F.avg("ckh").alias("ckh_mean"),
+                                         *[F.avg(c).alias(f"{c}_mean") for c in signals])
+    return means.join(baseline, "field", "left").join(owners, "field", "left").select(
+        "field", "n_debated", "bl_auroc", "top10_share", "ckh_mean", *[f"{c}_mean" for c in signals])
+
+
 def field_self_citation_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per field: share of its patents' backward citations to a patent of a shared owner."""
     pat = read_table(spark, root, "patent").select("patent_id")

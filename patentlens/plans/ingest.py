@@ -18,6 +18,7 @@ the session's checkpoint root is used.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -27,7 +28,7 @@ from pyspark.sql import types as T
 from patentlens.functions.columns import PERSONAS, clean_cited_id, strip_ws
 from patentlens.plans.debate import traces
 from patentlens.session import checkpoint_root, work_dir
-from patentlens.sources.tables import BULK_TABLES, SCHEMAS, read_delimited, read_table, table_path
+from patentlens.sources.tables import BULK_TABLES, SCHEMAS, path_exists, read_delimited, read_table, table_path
 
 SORTED_PERSONAS = sorted(PERSONAS)
 ACTION_WORDS = ["Support", "Attack"]
@@ -71,7 +72,7 @@ def load_bulk_text(spark: SparkSession, folder: str, out_dir: str | None = None,
     for name in BULK_TABLES:
         columns = SCHEMAS[name].fieldNames()
         staged = f"{target}/parsed/{name}"
-        (read_delimited(spark, f"{folder.rstrip('/')}/{name}.tsv", name, sep)
+        (read_delimited(spark, f"{folder.rstrip('/')}/{name}.tsv", SCHEMAS[name], sep)
          .withColumn("fits", F.col("rejected").isNull()).write.partitionBy("fits").parquet(staged))
         parsed = spark.read.schema(T.StructType([*SCHEMAS[name].fields, T.StructField("rejected", T.StringType()),
                                                  T.StructField("fits", T.BooleanType())])).parquet(staged)
@@ -152,8 +153,12 @@ def reply_body(raw) -> F.Column:
     return F.when(trimmed.rlike(FENCE), F.regexp_extract(trimmed, FENCE, 1)).otherwise(trimmed)
 
 
-def parse_replies(replies: DataFrame) -> DataFrame:
-    """Typed fields, reasons and validity of raw persona replies."""
+def parse_replies(replies: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed fields, reasons and validity of raw persona replies.
+
+    ``keep`` names further columns of ``replies``, or ``reason`` and ``actions`` of the
+    parsed text.
+    """
     d = replies.withColumn("_body", reply_body(F.col("raw_text")))
     # inside a list, anything beside the one object is an error or a second entry
     d = d.withColumn("_v", F.when(F.col("_body").startswith("{") & F.col("_body").endswith("}"),
@@ -181,7 +186,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     flags = F.when(~F.col("_json_ok"), F.array(F.lit("json"))).otherwise(
         F.filter(F.array(*[F.when(c, F.lit(n)) for n, c in checks.items()]), lambda r: r.isNotNull()))
     reasons = F.array_sort(F.array_distinct(flags))
-    return d.select("reply_id", "trace_id", "round", "agent", pred.alias("prediction"),
+    parsed = {"reason": reason.alias("reason"), "actions": acts.alias("actions")}
+    return d.select("reply_id", "trace_id", "round", "agent", *[parsed.get(c, F.col(c)) for c in keep if c in parsed or c in replies.columns], pred.alias("prediction"),
                     cf.alias("confidence_for"), ca.alias("confidence_against"),
                     (F.size(reasons) == 0).alias("valid"), reasons.alias("reasons"), "raw_text")
 
@@ -199,6 +205,55 @@ def persona_reply_parse(spark: SparkSession, root: str, out_dir: str | None = No
             .unionByName(spark.read.parquet(f"{target}/quarantine").select(*cols)))
 
 
+def rebuilt_turns(spark: SparkSession, root: str) -> DataFrame:
+    """The first valid reply of each persona in each round of a debate."""
+    replies = read_table(spark, root, "persona_reply").dropDuplicates(["reply_id"])
+    valid = parse_replies(replies, ["received_at", "reason", "actions"]).where("valid")
+    turns = valid.withColumn("persona", F.lower(strip_ws("agent")))
+    first = Window.partitionBy("trace_id", "round", "persona").orderBy("received_at", "reply_id")
+    return turns.withColumn("_r", F.row_number().over(first)).where("_r = 1").select(
+        "trace_id", "round", "persona", "reply_id", "prediction", "confidence_for", "confidence_against", "reason", "actions")
+
+
+def recorded_turns(attempts: DataFrame) -> DataFrame:
+    """The first turn of each named persona in each recorded round: trace_id, round, persona, prediction, confidence_for."""
+    rounds = attempts.select("trace_id", F.posexplode("rounds").alias("round", "turns"))
+    turns = rounds.select("trace_id", "round", F.posexplode("turns").alias("place", "turn")).where("turn.agent is not null")
+    return turns.groupBy("trace_id", "round", F.lower(strip_ws("turn.agent")).alias("persona")).agg(
+        F.min_by(F.struct("turn.prediction", "turn.confidence_for"), "place").alias("t")).select("trace_id", "round", "persona", "t.*")
+
+
+def debate_trace_rebuild(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Debates put together from the personas' raw replies, compared turn by turn with the recorded attempts.
+
+    The rebuilt debates are written to ``<out_dir>/debates``: trace_id and rounds,
+    each with its number and turns.
+    """
+    target = out_dir or work_dir(spark, "debate_trace_rebuild")
+    rebuilt_turns(spark, root).write.parquet(f"{target}/turns")
+    turns = spark.read.parquet(f"{target}/turns")
+    # a debate holds a few rounds of a few turns
+    rounds = turns.groupBy("trace_id", "round").agg(F.array_sort(F.collect_list(F.struct(
+        "persona", "reply_id", "prediction", "confidence_for", "confidence_against", "reason", "actions"))).alias("turns"))
+    (rounds.groupBy("trace_id").agg(F.array_sort(F.collect_list(F.struct("round", "turns"))).alias("rounds"))
+     .write.parquet(f"{target}/debates"))
+
+    asked = read_table(spark, root, "persona_reply").select("trace_id").distinct()
+    attempts = traces(spark, root).join(asked, "trace_id", "left_semi")
+    pairs = (turns.select("trace_id", "round", "persona", F.struct("prediction", "confidence_for").alias("new"))
+             .join(recorded_turns(attempts).select("trace_id", "round", "persona", F.struct("prediction", "confidence_for").alias("old")),
+                   ["trace_id", "round", "persona"], "full"))
+    new, old = F.col("new").isNotNull(), F.col("old").isNotNull()
+    agree = (F.col("new.prediction") == F.col("old.prediction")) & (F.abs(F.col("new.confidence_for") - F.col("old.confidence_for")) <= 1e-6)
+    counts = pairs.groupBy("trace_id").agg(
+        F.count_if(new).alias("n_turns"), F.count_if(old & ~new).alias("n_missing"), F.count_if(new & ~old).alias("n_extra"),
+        F.count_if(new & old & ~F.coalesce(agree, F.lit(False))).alias("n_conflicts"))
+    known = attempts.select("trace_id", F.lit(True).alias("recorded"))
+    return (asked.join(known, "trace_id", "left").join(counts, "trace_id", "left")
+            .fillna({"recorded": False, "n_turns": 0, "n_missing": 0, "n_extra": 0, "n_conflicts": 0})
+            .select("trace_id", "recorded", "n_turns", "n_missing", "n_extra", "n_conflicts"))
+
+
 # ------------------------------------------------------------------ upsert by key
 
 UPSERT_KEY = ["patent_id", "prompt_version"]
@@ -208,12 +263,6 @@ def _bucket(n_buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*UPSERT_KEY), F.lit(n_buckets)).cast("int")
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
-
-
 def current_attempts(attempts: DataFrame) -> DataFrame:
     """Per key: the latest complete attempt (else the latest one) and the attempt count."""
     w = Window.partitionBy(*UPSERT_KEY).orderBy(F.col("complete").desc(), F.col("started_at").desc(),
@@ -237,7 +286,7 @@ def merge_attempts(spark: SparkSession, batch: DataFrame, table_dir: str, n_buck
         return
     attempts_path, current_path = f"{table_dir}/attempts", f"{table_dir}/current"
     merged = new
-    if _path_exists(spark, attempts_path):
+    if path_exists(spark, attempts_path):
         old = spark.read.parquet(attempts_path).where(F.col("bucket").isin(touched))
         merged = old.unionByName(new)
     checkpoint_root(spark)

@@ -24,7 +24,9 @@ OBSERVED_MONTHS = 60
 
 def _inputs(features: DataFrame) -> DataFrame:
     """Counts on a log scale, and a flag for each missing value."""
-    values = [F.log1p(F.greatest(F.col(c).cast("double"), F.lit(0.0))).alias(c) for c in BIBLIO_NUMERIC]
+    number = lambda c: F.col(c).cast("double")
+    # greatest() skips nulls, but a missing value must stay missing for the imputer
+    values = [F.when(number(c).isNotNull(), F.log1p(F.greatest(number(c), F.lit(0.0)))).alias(c) for c in BIBLIO_NUMERIC]
     return features.select("patent_id", "patent_date", "y", *values, *[F.col(c).isNull().cast("double").alias(f"no_{c}") for c in BIBLIO_NUMERIC])
 
 
@@ -41,7 +43,8 @@ def promising_patent_ranking(spark: SparkSession, root: str, out_dir: str | None
     """Young patents by their predicted chance of reaching the most cited tenth.
 
     A fifth of the old patents stays out of training; the model's AUROC on them
-    is written as JSON to ``<out_dir>/holdout``, beside the scores.
+    is written as JSON to ``<out_dir>/holdout``, beside the scores.  Without any
+    old patent there is nothing to learn from, and every score is 0.
     """
     target = out_dir or work_dir(spark, "promising_patents")
     labels = labelled_by_age(spark, root)
@@ -63,7 +66,7 @@ def promising_patent_ranking(spark: SparkSession, root: str, out_dir: str | None
         scored = lambda df: model.transform(df).withColumn("score", vector_to_array("probability")[1])
         rank_metrics(scored(split.where("in_test")).withColumn("model", F.lit("LogReg")), ["model"]).write.json(f"{target}/holdout")
     else:
-        scored = lambda df: df.withColumn("score", F.lit(float(classes[0]) if classes else None).cast("double"))
+        scored = lambda df: df.withColumn("score", F.lit(float(classes[0]) if classes else 0.0))
 
     scored(young).select("patent_id", "patent_date", "score", F.lit(0).alias("all"), F.lit(1).alias("one"),
                          (-F.col("score")).alias("order")).write.parquet(f"{target}/scores")

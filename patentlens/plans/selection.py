@@ -20,8 +20,7 @@ from patentlens.sources.tables import signals
 DEFAULT_PRESELECTED = ["var_conf_pro", "H_final", "delta_H", "conf_gap_change", "cross_domain_attack",
                        "semantic_coherence"]
 
-# Taxonomy group of each debate variable (persona names spelled as in the
-# selection evidence).
+# Taxonomy group of each debate variable.
 DEFAULT_GROUPS = {
     "cross_domain_attack": "A_interaction", "cross_domain_support": "A_interaction",
     "same_domain_attack": "A_interaction", "same_domain_support": "A_interaction",
@@ -30,9 +29,9 @@ DEFAULT_GROUPS = {
     "var_conf_anti": "C_individual", "H_final": "C_individual",
     "semantic_coherence": "D_consensus", "fact_ratio_pro": "D_consensus", "fact_ratio_anti": "D_consensus",
     "acceptability_gap": "D_consensus",
-    "final_prediction": "E_prediction", "final_pred_Technology": "E_prediction",
-    "final_pred_Application": "E_prediction", "final_pred_User": "E_prediction",
-    "final_pred_Ecosystem": "E_prediction", "final_pred_BusinessModel": "E_prediction",
+    "final_prediction": "E_prediction", "final_pred_technology": "E_prediction",
+    "final_pred_application": "E_prediction", "final_pred_user": "E_prediction",
+    "final_pred_ecosystem": "E_prediction", "final_pred_businessmodel": "E_prediction",
     "total_rounds": "F_meta", "term_unanimous": "F_meta", "term_extended_debate": "F_meta",
 }
 
@@ -82,14 +81,17 @@ def narrowing_overlap_verdict(spark: SparkSession, root: str,
 
 def taxonomy_group_coverage(spark: SparkSession, root: str, groups: Mapping[str, str] | None = None,
                             preselected: Sequence[str] = DEFAULT_PRESELECTED) -> DataFrame:
-    """Per taxonomy group: variables, pre-selected ones and ones in the empirical top six."""
-    groups = dict(groups or DEFAULT_GROUPS)
-    gmap = spark.createDataFrame(sorted(groups.items()), "variable string, group string")
-    top = empirical_top(spark, root).withColumn("_top", F.lit(1))
-    d = gmap.join(F.broadcast(top), "variable", "left")
+    """Per taxonomy group: variables, pre-selected ones and ones in the empirical top six.
+
+    Variable names compare ignoring case.
+    """
+    groups = sorted((DEFAULT_GROUPS if groups is None else groups).items())
+    gmap = spark.createDataFrame(groups, "variable string, group string").withColumn("variable", F.lower("variable"))
+    top = empirical_top(spark, root).select(F.lower("variable").alias("variable")).distinct().withColumn("_top", F.lit(1))
+    d = gmap.join(F.broadcast(top), "variable", "left")  # six rows at most
     return d.groupBy("group").agg(
         F.count(F.lit(1)).alias("n_vars"),
-        F.count_if(F.col("variable").isin(list(preselected))).alias("n_preselected"),
+        F.count_if(F.col("variable").isin([v.lower() for v in preselected])).alias("n_preselected"),
         F.count_if(F.col("_top") == 1).alias("n_top6"))
 
 

@@ -127,6 +127,9 @@ SCHEMAS: dict[str, T.StructType] = {
     ]),
 }
 
+# Debates about further patents, recorded alike.
+SCHEMAS["debate_archive"] = SCHEMAS["debate_trace"]
+
 # The six bulk patent tables, in load order.
 BULK_TABLES = ["patent", "citation", "ipc_class", "patent_assignee",
                "patent_inventor", "other_reference"]
@@ -143,14 +146,15 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select(*[F.col(f.name) for f in schema.fields])
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether Spark's file systems know the path."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
 def read_optional(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a Parquet path if it exists, else an empty frame of ``schema``."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.exists(jpath):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
 
 
 def predictions(spark: SparkSession, root: str) -> DataFrame:
@@ -165,16 +169,35 @@ def signals(spark: SparkSession, root: str) -> DataFrame:
     return df.withColumn("value", F.when(F.isnan("value"), None).otherwise(F.col("value")))
 
 
-def read_delimited(spark: SparkSession, path: str, name: str, sep: str = "\t") -> DataFrame:
-    """Read a table from delimited text with a header line; ``rejected`` holds lines that do not fit.
+#: Text in double quotes, inner ones doubled; backslashes and blanks are ordinary signs.
+DELIMITED = {"header": True, "quote": '"', "escape": '"', "dateFormat": "yyyy-MM-dd", "ignoreLeadingWhiteSpace": False,
+             "ignoreTrailingWhiteSpace": False}
+
+
+def read_delimited(spark: SparkSession, path: str, columns: T.StructType, sep: str = ",") -> DataFrame:
+    """Read delimited text with a header line; ``rejected`` holds lines that do not fit the columns.
 
     Text stands in double quotes, inner ones doubled; it may hold separators,
     line breaks and backslashes.  An unquoted empty field is null, a quoted one
-    an empty text.  ``path`` is a file or a folder of files.  Since text may
-    hold line breaks, one task reads a file, so large tables belong in many.
+    an empty text.  A byte order mark is ignored.  ``path`` is a file or a folder
+    of files.  Since text may hold line breaks, one task reads a file, so large
+    tables belong in many.
     """
-    schema = T.StructType([*SCHEMAS[name].fields, T.StructField("rejected", T.StringType())])
+    schema = T.StructType([*columns.fields, T.StructField("rejected", T.StringType())])
     return (spark.read.schema(schema).option("columnNameOfCorruptRecord", "rejected")
-            .options(sep=sep, header=True, quote='"', escape='"', multiLine=True, lineSep="\n", dateFormat="yyyy-MM-dd",
+            .options(**DELIMITED, sep=sep, multiLine=True, lineSep="\n",
                      # a text that no table holds: empty texts must not count as null
                      nullValue="\ufdd0", emptyValue="").csv(path))
+
+
+def write_delimited(df: DataFrame, path: str, by: str | None = None, sep: str = ",") -> None:
+    """Write delimited text as ``read_delimited`` reads it, each file with a byte order mark and a header line.
+
+    Null is an empty field, empty text two quotes.  ``by`` names a column whose
+    values get a folder each; it is not among the fields.
+    """
+    first, *others = [c for c in df.columns if c != by]
+    # the mark is written as the first sign of the header
+    marked = df.select(F.col(first).alias("\ufeff" + first), *others, *([by] if by else []))
+    writer = marked.write.options(**DELIMITED, sep=sep, nullValue="", emptyValue='""', encoding="UTF-8")
+    (writer.partitionBy(by) if by else writer).csv(path)
