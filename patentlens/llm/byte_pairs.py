@@ -50,7 +50,7 @@ class BytePairs:
         self.words = regex.compile(pattern.replace(r"\s", r"\p{White_Space}"))
         self.cuts = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if added else None
         self.letters = _byte_letters()
-        self.known: dict[str, tuple[bytes, str]] = {}
+        self.known: dict[str, bytes] = {}
 
     def merged(self, word: str) -> list[str]:
         """Parts of a word, written in byte letters, after all merges."""
@@ -88,31 +88,31 @@ class BytePairs:
                     heapq.heappush(heap, (rank(k), k, parts[k], parts[after[k]]))
         return [p for p in parts if p]
 
-    def _word(self, word: str) -> tuple[bytes, str]:
+    def _word(self, word: str) -> bytes:
         if len(self.known) >= REMEMBERED:
             self.known.clear()
-        parts = [p for p in self.merged("".join(self.letters[b] for b in word.encode())) if p in self.vocabulary]
-        found = np.array([self.vocabulary[p] for p in parts], np.int32).tobytes(), " ".join(parts)
+        parts = self.merged("".join(self.letters[b] for b in word.encode()))
+        found = np.array([self.vocabulary[p] for p in parts if p in self.vocabulary], np.int32).tobytes()
         if len(word) <= LONG:
             self.known[word] = found
         return found
 
-    def encode(self, text: str) -> tuple[np.ndarray, str]:
-        """Token ids of a text, and the text that they decode to."""
+    def encode(self, text: str) -> np.ndarray:
+        """Token ids of a text."""
         found = []
         for i, piece in enumerate(self.cuts.split(text) if self.cuts else [text]):
             if i % 2:
-                found.append((np.array([self.special[piece]], np.int32).tobytes(), piece))
+                found.append(np.array([self.special[piece]], np.int32).tobytes())
                 continue
             # a capital sigma becomes the same small letter everywhere, at word ends too
             piece = unicodedata.normalize("NFC", piece).replace("Σ", "σ").lower()
             known, new = self.known.get, self._word
             found += [known(w) or new(w) for w in self.words.findall(piece)]
-        return np.frombuffer(b"".join([f[0] for f in found]), np.int32), " ".join([f[1] for f in found if f[1]])
+        return np.frombuffer(b"".join(found), np.int32)
 
     def decode(self, ids: list[int]) -> str:
         """Tokens of the ids, joined by a space; ids without a token are left out."""
-        return " ".join(self.tokens[i] for i in ids if i in self.tokens)
+        return " ".join([t for t in map(self.tokens.get, ids) if t is not None])
 
 
 def _encoded_rows(description: str):
@@ -122,10 +122,10 @@ def _encoded_rows(description: str):
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
                 found = [pairs.encode(t or "") for t in part.column("text").to_pylist()]
-                offsets = np.cumsum([0] + [len(ids) for ids, _ in found]).astype(np.int32)
+                offsets = np.cumsum([0] + [len(ids) for ids in found]).astype(np.int32)
                 yield pa.record_batch({"doc_id": part.column("doc_id"),
-                                       "ids": pa.ListArray.from_arrays(offsets, np.concatenate([ids for ids, _ in found])),
-                                       "decoded": pa.array([text for _, text in found], pa.string())})
+                                       "ids": pa.ListArray.from_arrays(offsets, np.concatenate(found)),
+                                       "decoded": pa.array([pairs.decode(ids.tolist()) for ids in found], pa.string())})
     return rows
 
 

@@ -7,7 +7,7 @@ have masks for their own length, which leave out every choice of words that may
 differ.  Hits only say where to look: around each, document and benchmark item are laid side by side
 and their words compared.
 
-Words are compared in lower case, without punctuation and symbols.
+Words are compared in lower case, without punctuation and symbols of any script.
 """
 
 from __future__ import annotations
@@ -30,7 +30,9 @@ OFFSET_VALUES = np.random.default_rng(8).integers(0, 2**63, 16).astype(np.uint64
 #: The filter of benchmark seeds has so many bits, whatever the benchmark's size.
 FILTER_BITS = 1 << 24
 IS_WORD = np.array([i > 127 or chr(i).isalnum() for i in range(256)])
-SEEDS = "key long, place int, seed long"
+#: Signs beyond ASCII that stand between words, such as typographic quotes and dashes.
+BETWEEN = r"[\x{80}-\x{10FFFF}&&[^\p{L}\p{M}\p{N}]]+"
+SEEDS = "key long, place int, times int, seed long"
 OVERLAPS = "key long, doc_id long, item_id long, start int, until int, n_same int"
 
 
@@ -76,7 +78,11 @@ def _seeds(words: np.ndarray, bounds: np.ndarray, masks: dict[int, list], longes
 
 
 def _seed_rows(masks: dict[int, list], longest: int | None = None, bits: np.ndarray | None = None):
-    """All seeds of each text, or those that the filter lets through."""
+    """All seeds of each text, or those that the filter lets through.
+
+    Where the same words go on and on, equal seeds follow each other; they are one
+    row with the number of ``times``.
+    """
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys = batch.column("key").to_numpy(zero_copy_only=False)
@@ -88,7 +94,11 @@ def _seed_rows(masks: dict[int, list], longest: int | None = None, bits: np.ndar
                         hit = (bits[slot >> np.uint64(6)] >> (slot & np.uint64(63)) & np.uint64(1)) == 1
                         at, seed = at[hit], seed[hit]
                     row = np.searchsorted(bounds, at, "right") - 1
-                    yield pa.record_batch({"key": keys[first + row], "place": (at - bounds[row]).astype(np.int32),
+                    goes_on = (np.diff(at) == 1) & (np.diff(row) == 0) & (seed[1:] == seed[:-1])
+                    head = np.flatnonzero(np.append(True, ~goes_on)[:len(at)])
+                    times = np.diff(np.append(head, len(at))).astype(np.int32)
+                    at, row, seed = at[head], row[head], seed[head]
+                    yield pa.record_batch({"key": keys[first + row], "place": (at - bounds[row]).astype(np.int32), "times": times,
                                            "seed": seed.view(np.int64)})
     return rows
 
@@ -104,6 +114,27 @@ def _filter(seeds: DataFrame) -> np.ndarray:
     return bits.view(np.uint64)
 
 
+def _item_overlaps(words: np.ndarray, item: np.ndarray, shifts: np.ndarray, run: int, agree: float) -> list[tuple[int, int, int]]:
+    """Stretches (start, until, n_same) of a text that repeat an item at one of the alignments; touching ones are joined."""
+    length, out = min(run, len(item)), []
+    for shift in shifts:
+        start, until = max(0, shift), min(len(words), shift + len(item))
+        if until - start < length:
+            continue
+        same = np.concatenate([[0], np.cumsum(words[start:until] == item[start - shift:until - shift])])
+        good = np.flatnonzero(same[length:] - same[:-length] >= agree * length)
+        if len(good):
+            a, b = int(good[0]), int(good[-1]) + length
+            out.append((start + a, start + b, int(same[b] - same[a])))
+    joined: list[tuple[int, int, int]] = []
+    for start, until, n_same in sorted(out):
+        if joined and start <= joined[-1][1]:
+            first, last, most = joined.pop()
+            start, until, n_same = first, max(last, until), max(most, n_same)
+        joined.append((start, until, n_same))
+    return joined
+
+
 def _overlap_rows(run: int, agree: float):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -112,15 +143,9 @@ def _overlap_rows(run: int, agree: float):
                 words, _ = _words(data, np.array([0, len(data)]))
                 for found in batch.column("found")[i].as_py():
                     item = np.array(found["words"], np.int64).view(np.uint64)
-                    shift = found["shift"]
-                    start, until = max(0, shift), min(len(words), shift + len(item))
-                    length = min(run, len(item))
-                    same = np.concatenate([[0], np.cumsum(words[start:until] == item[start - shift:until - shift])])
-                    good = np.flatnonzero(same[length:] - same[:-length] >= agree * length) if until - start >= length else []
-                    if len(good):
-                        a, b = int(good[0]), int(good[-1]) + length
-                        out.append((batch.column("key")[i].as_py(), batch.column("doc_id")[i].as_py(), found["item_id"],
-                                    start + a, start + b, int(same[b] - same[a])))
+                    shifts = np.unique(np.concatenate([np.arange(s["low"], s["high"] + 1) for s in found["shifts"]]))
+                    out += [(batch.column("key")[i].as_py(), batch.column("doc_id")[i].as_py(), found["item_id"], *stretch)
+                            for stretch in _item_overlaps(words, item, shifts, run, agree)]
             columns = list(zip(*out)) or [()] * 6
             types = (pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int32())
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)],
@@ -140,16 +165,18 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, run: int = 13, agr
 
     An overlap is a run of ``run`` words (or the whole item, if shorter) of
     which the share ``agree`` is the same word in both.  Returns one row per
-    document, item and alignment: key (xxhash64 of the text), doc_id, item_id,
-    start and until (words of the document) and n_same.  Items of fewer than
+    document, item and stretch: key (xxhash64 of the text), doc_id, item_id,
+    start and until (words of the document) and n_same, the equal words of the
+    best alignment there.  Items of fewer than
     five words match word for word only; null texts count as empty and items
     without words never match.
     Repeated rows and ids are reported once for each row of ``docs``; other
     columns of both tables are left out.
     """
     work = WorkTables(docs.sparkSession, "decontamination")
-    texts = docs.select("doc_id", F.lower(F.coalesce("text", F.lit(""))).alias("text"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("key"))
-    items = (benchmark.select("item_id", F.lower(F.coalesce("text", F.lit(""))).alias("text")).distinct()
+    plain = lambda text: F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), BETWEEN, " "))
+    texts = docs.select("doc_id", plain("text").alias("text"), F.xxhash64(F.coalesce("text", F.lit(""))).alias("key"))
+    items = (benchmark.select("item_id", plain("text").alias("text")).distinct()
              .withColumn("key", F.xxhash64("item_id", "text")))
     words = items.mapInArrow(_item_words, "key long, item_id long, words array<long>")
     longest = min(run, LONG)
@@ -158,10 +185,13 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, run: int = 13, agr
     seeds = work.write("seeds", items.select("key", "text").mapInArrow(_seed_rows(masks, longest), SEEDS))
 
     hits = texts.select("key", "text").mapInArrow(_seed_rows(masks, bits=_filter(seeds)), SEEDS)
-    places = seeds.select("seed", F.col("key").alias("item"), F.col("place").alias("item_place"))
-    found = (hits.join(places, "seed").select("key", "item", (F.col("place") - F.col("item_place")).alias("shift")).distinct()
+    places = seeds.select("seed", F.col("key").alias("item"), F.col("place").alias("item_place"), F.col("times").alias("item_times"))
+    # repeated seeds on both sides stand for a range of alignments
+    shifts = F.struct((F.col("place") - F.col("item_place") - F.col("item_times") + 1).alias("low"),
+                      (F.col("place") + F.col("times") - 1 - F.col("item_place")).alias("high"))
+    found = (hits.join(places, "seed").groupBy("key", "item").agg(F.collect_set(shifts).alias("shifts"))
              .join(words.withColumnRenamed("key", "item"), "item")
-             .groupBy("key").agg(F.collect_list(F.struct("item_id", "shift", "words")).alias("found")))
+             .groupBy("key").agg(F.collect_list(F.struct("item_id", "shifts", "words")).alias("found")))
     found = work.write("found", found)
     return texts.join(found, "key").select("key", "doc_id", "text", "found").mapInArrow(_overlap_rows(run, agree), OVERLAPS)
 

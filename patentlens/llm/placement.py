@@ -14,21 +14,16 @@ from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-SLOTS_PER_SHARD = 100
+#: A prime, the same for any list of shards, so that a slot keeps its number when the list changes.
+SLOTS = 65_537
 DEFAULT_SHARDS = tuple(f"shard-{i:03d}" for i in range(64))
 
 
-def _next_prime(n: int) -> int:
-    while any(n % d == 0 for d in range(2, int(n**0.5) + 1)):
-        n += 1
-    return n
-
-
 def slot_table(shards: list[str]) -> list[int]:
-    """Index of the owning shard for every slot."""
-    if not shards or len(set(shards)) < len(shards):
-        raise ValueError("shard names must be given and differ")
-    size = _next_prime(max(2, SLOTS_PER_SHARD * len(shards)))
+    """Index of the owning shard for every slot; there must be no more shards than slots."""
+    if not 0 < len(set(shards)) == len(shards) <= SLOTS:
+        raise ValueError(f"shard names must be given and differ, {SLOTS} at most")
+    size = SLOTS
     digests = [sha256(s.encode()).digest() for s in shards]
     at = [int.from_bytes(d[:8]) % size for d in digests]
     step = [int.from_bytes(d[8:16]) % (size - 1) + 1 for d in digests]
@@ -58,7 +53,8 @@ def place_documents(docs: DataFrame, shards: list[str] = DEFAULT_SHARDS) -> Data
     """Shard of every row of ``docs``: columns doc_id, slot, shard.
 
     Rows with the same doc_id share a shard.  Rows without doc_id are spread by
-    their text; if that is missing too, they share one shard.
+    their text; if that is missing too, they share one shard.  Other columns are
+    left out; texts of any length cost one hash at most.
     """
     slot, shard = shard_of(_key(), list(shards))
     return docs.select("doc_id", slot.alias("slot"), shard.alias("shard"))

@@ -12,6 +12,9 @@ Everything is a Spark SQL expression; texts without a finding are left as they a
 
 from __future__ import annotations
 
+from datetime import date
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 ROUNDS = 8
@@ -30,6 +33,8 @@ KINDS = {
 ANY = f"{KINDS['mail']}|(?=[\\d+(])(?:{'|'.join(p for k, p in KINDS.items() if k != 'mail')})"
 #: Days are permuted within spans of this many, a square number, counted from a first day.
 SIDE, FIRST_DAY = 216, "1920-01-01"
+#: Days from the first of the first whole span to the last of the last, from year 1 to 9999.
+WHOLE_SPANS = (-((date(1920, 1, 1) - date.min).days // SIDE**2) * SIDE**2, ((date.max - date(1920, 1, 1)).days + 1) // SIDE**2 * SIDE**2 - 1)
 DATE_FORMATS = {r"\d{4}-.*": "yyyy-MM-dd", r".*\..*": "dd.MM.yyyy", r".*/.*": "MM/dd/yyyy"}
 
 
@@ -81,14 +86,18 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    """Another day within the same span of about 128 years; no real date, no change."""
+    """Another day within the same span of about 128 years.
+
+    No real date, no change; nor for the first and last few years of the calendar,
+    whose spans are cut off.
+    """
     out = value
     for pattern, layout in DATE_FORMATS.items():
         days = F.datediff(F.try_to_timestamp(value, F.lit(layout)), F.lit(FIRST_DAY))
         span, rest = F.floor(days / SIDE**2), F.pmod(days, F.lit(SIDE**2))
         new = _with(permuted(F.array((rest / SIDE).cast("int"), rest % SIDE), F.array_repeat(F.lit(SIDE), 2), key),
                     lambda v: F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), (span * SIDE**2 + F.get(v, F.lit(0)) * SIDE + F.get(v, F.lit(1))).cast("int")), layout))
-        out = F.when(value.rlike(f"^{pattern}$"), F.coalesce(new, value)).otherwise(out)
+        out = F.when(value.rlike(f"^{pattern}$"), F.coalesce(F.when(days.between(*WHOLE_SPANS), new), value)).otherwise(out)
     return out
 
 
@@ -114,13 +123,18 @@ def pseudonymised(text: Column, key: str) -> Column:
 def pseudonymise_documents(docs: DataFrame, key: str | None = None) -> DataFrame:
     """All rows and columns of ``docs``, with personal values in ``text`` replaced.
 
-    ``key`` defaults to the session's ``spark.patentlens.pseudonymKey``.
+    ``key`` defaults to the session's ``spark.patentlens.pseudonymKey``.  Without that
+    setting, the session draws a secret key and keeps it, so equal values stay
+    linked until it ends and nobody can undo the pseudonyms.
     Accounts and cards (numbers that pass the mod-10 test), telephone and
     identity numbers, network addresses, mail addresses (the part before the @)
     and calendar dates are replaced.
     Texts keep their length; null and empty texts stay as they are.
     """
-    key = key or docs.sparkSession.conf.get(KEY_SETTING, "patentlens")
+    session = docs.sparkSession.conf
+    if not key and not session.get(KEY_SETTING, None):
+        session.set(KEY_SETTING, token_hex(16))
+    key = key or session.get(KEY_SETTING)
     return docs.withColumn("text", pseudonymised(F.col("text"), key))
 
 

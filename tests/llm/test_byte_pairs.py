@@ -39,14 +39,17 @@ def test_ids_and_decoded_text_equal_the_library(spark, tmp_path):
 
 
 def test_long_words_merge_like_short_ones():
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    library = Tokenizer.from_file(file)
+    with open(file, encoding="utf-8") as f:
         pairs = byte_pairs.BytePairs(f.read())
     rng = random.Random(4)
     for _ in range(200):
         word = "".join(rng.choice("aaestinor") for _ in range(rng.randrange(1, 60)))
         assert pairs._merged_long(word) == pairs.merged(word)
-        ids, text = pairs.encode(word)
-        assert pairs.decode(ids.tolist()) == text
+        ids = pairs.encode(word).tolist()
+        assert ids == library.encode(word, add_special_tokens=False).ids
+        assert pairs.decode(ids) == library.decode(ids, skip_special_tokens=False)
 
 
 def test_empty_table(spark, tmp_path):

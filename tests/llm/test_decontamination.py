@@ -65,6 +65,24 @@ def test_clean_rows_stay_with_all_columns(spark):
     assert sorted(map(tuple, kept.collect()), key=repr) == sorted((r for r in rows if r[0] not in bad), key=repr)
 
 
+def test_typographic_signs_part_words(spark):
+    item = "the old mill stands by the river and turns when the water of spring is high enough"
+    curly = " ".join(f"\u201c{w}\u201d" if i % 4 == 0 else w for i, w in enumerate(item.split()))
+    texts = [curly, item.replace(" ", "\u00a0\u2014 "), item.replace(" ", "\u2019"), item.replace(" ", "")]
+    docs, benchmark = spark.createDataFrame([(i, t, None, None) for i, t in enumerate(texts)], DOCS), spark.createDataFrame([(7, item, None)], ITEMS)
+    got = sorted((r.doc_id, r.start, r.until, r.n_same) for r in decontamination.benchmark_overlaps(docs, benchmark).collect())
+    assert got == [(i, 0, 17, 17) for i in range(3)]
+
+
+def test_repetitive_texts_give_one_row(spark):
+    docs = [(0, "so " * 60_000, None, None), (1, "a start " + "so " * 70 + "an end " * 60 + "so " * 20, None, None), (2, "so on " * 5_000, None, None)]
+    items = [(1, "so " * 60, None), (2, "on so " * 20, None)]
+    got = decontamination.benchmark_overlaps(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, ITEMS)).collect()
+    # two stretches of the second text lie further apart than the item is long
+    assert [(r.doc_id, r.item_id) for r in sorted(got, key=lambda r: (r.doc_id, r.start))] == [(0, 1), (1, 1), (1, 1), (2, 2)]
+    assert {(r.start, r.until) for r in got if r.doc_id != 1} == {(0, 60_000), (0, 10_000)}
+
+
 def test_empty_tables(spark):
     rows, items = made_up_rows()
     docs, benchmark = spark.createDataFrame(rows, DOCS), spark.createDataFrame(items, ITEMS)

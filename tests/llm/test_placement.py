@@ -1,6 +1,7 @@
 """Placement of documents on shards."""
 
 from collections import Counter
+from hashlib import sha256
 
 import pytest
 
@@ -9,16 +10,37 @@ from patentlens.llm import placement
 SCHEMA = "doc_id long, text string, slot string, shard string"
 
 
-def test_slots_are_shared_evenly_and_mostly_stay(spark):
+def filled_by_turns(shards):
+    """The table filled slot by slot from each shard's written-out order of preference."""
+    size, orders = placement.SLOTS, []
+    for name in shards:
+        digest = sha256(name.encode()).digest()
+        first, step = int.from_bytes(digest[:8]) % size, int.from_bytes(digest[8:16]) % (size - 1) + 1
+        orders.append(iter([(first + i * step) % size for i in range(size)]))
+    owner = {}
+    while len(owner) < size:
+        for number, order in enumerate(orders):
+            if len(owner) < size:
+                owner[next(slot for slot in order if slot not in owner)] = number
+    return [owner[slot] for slot in range(size)]
+
+
+def test_slots_are_shared_evenly():
     shards = [f"s{i}" for i in range(20)]
     table = placement.slot_table(shards)
     count = Counter(table)
+    assert table == filled_by_turns(shards)
     assert set(count) == set(range(20)) and max(count.values()) - min(count.values()) <= 1
+
+
+def test_most_documents_stay_when_a_shard_comes_or_goes(spark):
+    shards = [f"s{i}" for i in range(20)]
     keys = spark.range(20_000).select("id", placement.F.xxhash64("id").alias("key"))
-    before, after = (placement.shard_of(placement.F.col("key"), s)[1] for s in (shards, shards[:-1]))
-    table = placement.slot_table(shards[:-1])
-    assert len(table) != 0 and keys.where(before.isNull() | after.isNull()).count() == 0
-    assert max(r["count"] for r in keys.groupBy(before.alias("s")).count().collect()) < 1_200
+    at = {n: keys.select("id", placement.shard_of(placement.F.col("key"), s)[1].alias("s")).toPandas().set_index("id")["s"]
+          for n, s in (("all", shards), ("less", shards[:7] + shards[8:]), ("more", shards + ["new"]))}
+    assert all(part.notna().all() and part.value_counts().max() < 1_200 for part in at.values())
+    assert (at["all"] == at["less"]).mean() >= 0.9 and (at["all"] == at["more"]).mean() >= 0.9
+    assert "s7" not in set(at["less"])
 
 
 def test_odd_rows_and_written_shards(spark, tmp_path):

@@ -49,6 +49,25 @@ def test_addresses_and_dates_stay_valid(spark):
     assert out[5:] == texts[5:]
 
 
+def test_dates_at_the_ends_of_the_calendar_keep_their_format(spark):
+    days = ["0001-01-01", "0003-12-31", "0400-02-29", "31.12.9999", "9999-01-01", "9900-01-01", "01/01/0017"]
+    for day, new in zip(days, replaced(spark, days)):
+        assert shape(new) == shape(day) and datetime.datetime.strptime(new, "%Y-%m-%d" if "-" in day else "%d.%m.%Y" if "." in day else "%m/%d/%Y")
+    low, high = pseudonyms.WHOLE_SPANS
+    ends = [(datetime.date(1920, 1, 1) + datetime.timedelta(d)).isoformat() for d in (*range(low - 20, low + 200), *range(high - 200, high + 20))]
+    new = replaced(spark, ends)
+    assert len(set(new)) == len(ends) and all(datetime.date.fromisoformat(d) for d in new)
+
+
+def test_a_session_without_key_draws_its_own(spark):
+    rows = spark.createDataFrame([(1, "at 1.43.173.185", None)], SCHEMA)
+    spark.conf.unset(pseudonyms.KEY_SETTING)
+    first, second = (pseudonyms.pseudonymise_documents(rows).first().text for _ in range(2))
+    spark.conf.unset(pseudonyms.KEY_SETTING)
+    assert first == second != pseudonyms.pseudonymise_documents(rows).first().text
+    spark.conf.unset(pseudonyms.KEY_SETTING)
+
+
 def test_different_values_stay_different(spark):
     rng = random.Random(1)
     days = [(datetime.date(1920, 1, 1) + datetime.timedelta(d)).isoformat() for d in range(0, 46_656, 16)]
