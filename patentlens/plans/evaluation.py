@@ -198,7 +198,8 @@ def forward_selection_path(spark: SparkSession, root: str) -> DataFrame:
          .withColumn("names", F.when(F.col("config") == "BIBLIO_ONLY", F.array().cast("array<string>"))
                      .otherwise(F.array_sort(F.split("config", r"\+"))))
          .select("config", "names", F.size("names").alias("size"), "auroc_mean"))
-    s = s.cache()
+    checkpoint_root(spark)
+    s = s.checkpoint(eager=True)
     max_size = s.agg(F.max("size")).first()[0] or 0
     current = s.where(F.col("size") == 0).orderBy("config").limit(1).select(
         F.array_join("names", "+").alias("parent_key"), F.col("auroc_mean").alias("prev_auroc"))

@@ -109,11 +109,11 @@ def bibliometric_features(spark: SparkSession, root: str) -> DataFrame:
                       *[c for c in bibliometric_table(spark, root).columns if c != "patent_id"])
 
 
-def cohort_feature_frame(spark: SparkSession, root: str) -> DataFrame:
-    """Bibliometric and debate variables, fields and labels per cohort patent."""
-    cohort = debate_cohort(spark, root)
+def cohort_feature_frame(spark: SparkSession, root: str, tables: Sequence[str] = ("debate_trace",)) -> DataFrame:
+    """Bibliometric and debate variables, fields and labels per cohort patent; ``tables`` hold the debates."""
+    cohort = debate_cohort(spark, root, tables=tables)
     deb = debate.debate_variable_frame(
-        debate.latest_complete_attempts(spark, root).where(F.col("prompt_version") == "v0"), ["patent_id"])
+        debate.latest_complete_attempts(spark, root, tables).where(F.col("prompt_version") == "v0"), ["patent_id"])
     labels = (biblio.forward_citation_label(spark, root)
               .groupBy("patent_id").pivot("label_pct", list(biblio.DEFAULT_THRESHOLDS)).agg(F.max("y")))
     labels = labels.select("patent_id", *[F.col(str(t)).alias(f"y_t{t}") for t in biblio.DEFAULT_THRESHOLDS])

@@ -9,6 +9,7 @@ list), which bounds every window and correlation computed over fields.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,10 +37,10 @@ def field_membership(spark: SparkSession, root: str, strict: bool = False) -> Da
     return toks.select("patent_id", F.explode("_f").alias("field"), F.size("_f").cast("int").alias("n_fields"))
 
 
-def debate_cohort(spark: SparkSession, root: str, version: str = "v0") -> DataFrame:
+def debate_cohort(spark: SparkSession, root: str, version: str = "v0", tables: Sequence[str] = ("debate_trace",)) -> DataFrame:
     """Distinct patents with a debate attempt of ``version`` that are in ``patent``."""
-    tr = read_table(spark, root, "debate_trace").where(F.col("prompt_version") == version)
-    ids = tr.select(strip_ws("patent_id").alias("patent_id")).distinct()
+    attempts = reduce(DataFrame.unionByName, [read_table(spark, root, t).select("patent_id", "prompt_version") for t in tables])
+    ids = attempts.where(F.col("prompt_version") == version).select(strip_ws("patent_id").alias("patent_id")).distinct()
     return ids.join(read_table(spark, root, "patent").select("patent_id"), "patent_id")
 
 

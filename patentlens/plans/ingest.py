@@ -117,18 +117,17 @@ def trace_reasons(t: DataFrame) -> DataFrame:
     return t.withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
 
 
+def _write_checked(checked: DataFrame, path: str) -> DataFrame:
+    """Write rows once, valid ones to the folder ``valid=true`` and quarantined ones to ``valid=false``."""
+    checked.write.mode("overwrite").partitionBy("valid").parquet(path)
+    return checked.sparkSession.read.schema(checked.schema).parquet(path)
+
+
 def debate_trace_validation(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Check every attempt against the trace constraints; write valid and quarantined attempts."""
     t = trace_reasons(traces(spark, root).drop("n_rounds"))
     target = out_dir or work_dir(spark, "debate_trace_validation")
-    t.where("valid").drop("reasons", "valid").write.mode("overwrite").parquet(f"{target}/valid")
-    t.where(~F.col("valid")).write.mode("overwrite").parquet(f"{target}/quarantine")
-    valid = spark.read.parquet(f"{target}/valid").select(
-        "trace_id", "patent_id", "prompt_version", F.lit(True).alias("valid"),
-        F.array().cast("array<string>").alias("reasons"))
-    bad = spark.read.parquet(f"{target}/quarantine").select("trace_id", "patent_id", "prompt_version", "valid",
-                                                            "reasons")
-    return valid.unionByName(bad)
+    return _write_checked(t, f"{target}/attempts").select("trace_id", "patent_id", "prompt_version", "valid", "reasons")
 
 
 # ------------------------------------------------------------------ persona replies
@@ -197,12 +196,10 @@ def persona_reply_parse(spark: SparkSession, root: str, out_dir: str | None = No
     replies = read_table(spark, root, "persona_reply").dropDuplicates(["reply_id"])
     parsed = parse_replies(replies)
     target = out_dir or work_dir(spark, "persona_reply_parse")
-    parsed.where("valid").drop("raw_text").write.mode("overwrite").parquet(f"{target}/valid")
-    parsed.where(~F.col("valid")).write.mode("overwrite").parquet(f"{target}/quarantine")
+    written = _write_checked(parsed.withColumn("raw_text", F.when(~F.col("valid"), F.col("raw_text"))), f"{target}/replies")
     cols = ["reply_id", "trace_id", "round", "agent", "prediction", "confidence_for", "confidence_against",
             "valid", "reasons"]
-    return (spark.read.parquet(f"{target}/valid").select(*cols)
-            .unionByName(spark.read.parquet(f"{target}/quarantine").select(*cols)))
+    return written.select(*cols)
 
 
 def rebuilt_turns(spark: SparkSession, root: str) -> DataFrame:
