@@ -1,12 +1,11 @@
-"""Removal of copied word passages by relative Lempel-Ziv parsing.
+"""Removal of copied word passages, with the earlier document that each was copied from.
 
 A document is parsed into factors, each a copy from an earlier document, and
 literal words.  The index of reference blocks is a Spark table: hashes of word
 blocks that the text itself chooses lead to the documents that share them, and
-hashes of whole windows lead to the earliest document that holds each.  The
-parser then walks through a document from left to right, extends a factor as
-long as the next window comes from the same source, and looks for another
-source where it ends.  A factor is as long as one window at least.
+hashes of whole windows lead to the earliest document that holds each.  Neighbouring windows whose earliest document is
+the same make one factor.  This is simpler than a Lempel-Ziv parse, which would
+look for the source with the longest match; the words removed are the same.
 """
 
 from __future__ import annotations

@@ -1,10 +1,9 @@
-"""Removal of repeated byte passages by distributed prefix doubling.
+"""Removal of repeated byte passages by ranks of growing prefixes.
 
 A suffix array tells which positions of a corpus begin with the same bytes.
-Prefix doubling builds it in rounds: positions get a rank for a short prefix,
-and ranks of growing prefixes follow from the ranks of their parts, until a
-position's rank is its own or the prefix is long enough.  Only equality matters
-here, so a rank is a 64-bit hash that Spark groups on, and three rounds do:
+It is built in rounds of growing prefixes, until a position's rank is its own or
+the prefix is long enough.  Only equality matters here, so a rank is a 64-bit
+hash of the prefix itself that Spark groups on, and three rounds do:
 
 1. the first ``BLOCK`` bytes, at positions that the text itself chooses so that
    every window of ``window`` bytes holds one (about one byte in 37);
