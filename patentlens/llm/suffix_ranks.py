@@ -1,18 +1,20 @@
-"""Removal of repeated byte passages by ranks of growing prefixes.
+"""Removal of repeated byte passages by prefix doubling.
 
 A suffix array tells which positions of a corpus begin with the same bytes.
-It is built in rounds of growing prefixes, until a position's rank is its own or
-the prefix is long enough.  Only equality matters here, so a rank is a 64-bit
-hash of the prefix itself that Spark groups on, and three rounds do:
-
-1. the first ``BLOCK`` bytes, at positions that the text itself chooses so that
-   every window of ``window`` bytes holds one (about one byte in 37);
+Prefix doubling builds it in rounds: the rank of a prefix comes from the ranks
+of its two halves, so offsets grow from 1 byte to 2, 4, 8 and so on, until a
+position's rank is its own or the prefix is long enough.  Only equality matters
+here, so a rank is a 64-bit hash of the pair of ranks.  Both halves lie in the
+same text, so pairs form without a join; Spark groups the ranks of the whole
+corpus at three lengths, and positions that are alone in theirs leave:
+
+1. ``BLOCK`` bytes, at positions that the text itself chooses so that every
+   window of ``window`` bytes holds one (about one byte in 37);
 2. where that rank repeats, the stretch up to ``window`` bytes past the next
    chosen position: if it repeats, so does every window inside;
 3. where only the first rank repeats, each single window.
 
-Positions that are alone in their rank leave at once, so what is shuffled
-follows the repeated part of the corpus and not its length.
+So what is shuffled follows the repeated part of the corpus and not its length.
 """
 
 from __future__ import annotations
@@ -23,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from patentlens.llm.windows import BYTE_VALUES, NONE, Hasher, anchors, fits, lowest, single_texts, text_blocks
+from patentlens.llm.windows import BASE, BYTE_VALUES, NONE, anchors, fits, lowest, mixed, single_texts, text_blocks
 from patentlens.llm.worktables import WorkTables
 
 BLOCK = 128
@@ -32,6 +34,45 @@ WINDOWS = "key long, start int, until int, window long, ask boolean"
 KEPT = "doc_id long, n_bytes long, spans array<struct<start:int,until:int>>, kept binary"
 
 
+class PrefixRanks:
+    """Ranks of the prefixes that begin at each place of ``data``, each made from two ranks of shorter ones."""
+
+    def __init__(self, data: np.ndarray) -> None:
+        rank, length = BYTE_VALUES[data], 1
+        while length < BLOCK:
+            rank, length = self._pairs(rank[:-length], rank[length:]), 2 * length
+        self.size, self.doubled = len(data), {BLOCK: mixed(rank)}
+
+    @staticmethod
+    def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        pair = first * np.uint64(BASE)
+        pair += second
+        pair ^= pair >> np.uint64(32)
+        return pair
+
+    def _of_length(self, length: int) -> np.ndarray:
+        if length not in self.doubled:
+            half = self._of_length(length // 2)
+            self.doubled[length] = self._pairs(half[:-(length // 2)], half[length // 2:])
+        return self.doubled[length]
+
+    def ranges(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Rank of each range of ``BLOCK`` bytes or more, from the longest doubled prefixes at its start and its end; 0 for shorter ones."""
+        out, lengths, length = np.zeros(len(start), np.uint64), end - start, BLOCK
+        while (lengths >= length).any():
+            here = np.flatnonzero((lengths >= length) & (lengths < 2 * length))
+            if len(here):
+                rank = self._of_length(length)
+                out[here] = mixed(self._pairs(rank[start[here]], rank[end[here] - length]) + lengths[here].astype(np.uint64))
+            length *= 2
+        return out
+
+    def blocks(self) -> np.ndarray:
+        """Rank of the ``BLOCK`` bytes at every place; ``NONE`` where fewer follow."""
+        rank = self.doubled[BLOCK]
+        return np.concatenate([rank, np.full(self.size - len(rank), NONE)])
+
+
 def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Start and end of each run of true flags."""
     steps = np.diff(np.concatenate([[0], flags.astype(np.int8), [0]]))
@@ -43,14 +84,14 @@ def _anchor_rows(window: int):
         for batch in batches:
             keys = batch.column("key").to_numpy()
             for first, data, bounds in text_blocks(batch.column("text")):
-                hasher = Hasher(BYTE_VALUES[data])
-                blocks = np.where(fits(bounds, BLOCK), hasher.windows(BLOCK), NONE)
+                ranks = PrefixRanks(data)
+                blocks = np.where(fits(bounds, BLOCK), ranks.blocks(), NONE)
                 at = anchors(blocks, fits(bounds, window), window - BLOCK + 1)
                 row = np.searchsorted(bounds, at, "right") - 1
                 end = bounds[row + 1] - window + 1
                 until = np.where(np.append(row[1:], -1) == row, np.append(at[1:], 0), end)
                 until = np.clip(until, at, np.maximum(end, at))
-                stretch = hasher.ranges(at, np.where(until > at, until + window - 1, at))
+                stretch = ranks.ranges(at, np.where(until > at, until + window - 1, at))
                 yield pa.record_batch({
                     "key": keys[first + row],
                     "place": (at - bounds[row]).astype(np.int32),
@@ -71,8 +112,8 @@ def _window_rows(window: int):
             for i, data in enumerate(single_texts(batch.column("text"))):
                 mark = marks[i].values
                 place, until, known = (mark.field(c).to_numpy(zero_copy_only=False) for c in ("place", "until", "known"))
-                hasher, n = Hasher(BYTE_VALUES[data]), len(data) - window + 1
-                blocks = hasher.windows(BLOCK)
+                ranks, n = PrefixRanks(data), len(data) - window + 1
+                blocks = ranks.blocks()
                 marked = np.full(len(data), NONE)
                 marked[place] = blocks[place]
                 open_ = lowest(marked, span)[:n] == lowest(blocks, span)[:n]
@@ -90,7 +131,7 @@ def _window_rows(window: int):
                     "key": np.full(len(sent) + len(start), keys[i]),
                     "start": np.concatenate([sent, start]).astype(np.int32),
                     "until": np.concatenate([sent + window, end + window - 1]).astype(np.int32),
-                    "window": pa.array(np.concatenate([hasher.windows(window)[sent].view(np.int64), np.zeros(len(start), np.int64)]),
+                    "window": pa.array(np.concatenate([ranks.ranges(sent, sent + window).view(np.int64), np.zeros(len(start), np.int64)]),
                                        mask=np.arange(len(sent) + len(start)) >= len(sent)),
                     "ask": np.concatenate([~repeated[sent], np.zeros(len(start), bool)])})
     return rows

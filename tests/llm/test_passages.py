@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pytest
 
 from patentlens.llm import relative_lz, suffix_ranks
@@ -83,3 +84,16 @@ def test_factors_name_their_sources(spark):
     docs = spark.createDataFrame([(1, text), (2, other), (3, f"new {text} {other}")], "doc_id long, text string")
     factors = {r.doc_id: [tuple(f) for f in r.factors] for r in relative_lz.without_copied_passages(docs).collect()}
     assert factors == {1: [], 2: [], 3: [(1, 121, 1), (121, 181, 2)]}
+
+
+def test_ranks_are_equal_only_for_equal_bytes():
+    # few different bytes and a doubling pattern, which weak combinations of ranks confuse
+    turns = np.array([bin(i).count("1") % 2 for i in range(4096)], np.uint8)
+    data = np.concatenate([turns, 1 - turns, np.random.default_rng(1).integers(0, 2, 3000).astype(np.uint8), turns[:700]])
+    ranks = suffix_ranks.PrefixRanks(data)
+    for length in (128, 129, 200, 256, 271, 600):
+        start = np.arange(len(data) - length + 1)
+        found = ranks.ranges(start, start + length)
+        texts = [data[i:i + length].tobytes() for i in start]
+        assert len(set(zip(texts, found.tolist()))) == len(set(texts)) == len(set(found.tolist()))
+    assert (suffix_ranks.PrefixRanks(data[:100]).blocks() == suffix_ranks.NONE).all()
