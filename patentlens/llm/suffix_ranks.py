@@ -25,7 +25,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from patentlens.llm.windows import BASE, BYTE_VALUES, NONE, anchors, fits, lowest, mixed, single_texts, text_blocks
+from patentlens.llm.windows import BASE, BYTE_VALUES, NONE, anchors, fits, lowest, mixed, text_blocks
 from patentlens.llm.worktables import WorkTables
 
 BLOCK = 128
@@ -73,10 +73,24 @@ class PrefixRanks:
         return np.concatenate([rank, np.full(self.size - len(rank), NONE)])
 
 
-def _runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of each run of true flags."""
-    steps = np.diff(np.concatenate([[0], flags.astype(np.int8), [0]]))
-    return np.flatnonzero(steps == 1), np.flatnonzero(steps == -1)
+def _runs(flags: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each run of true flags; runs end where a row does."""
+    edge = np.zeros(len(flags) + 1, bool)
+    edge[bounds] = True
+    padded = np.concatenate([[False], flags, [False]])
+    return np.flatnonzero(flags & (~padded[:-2] | edge[:-1])), np.flatnonzero(flags & (~padded[2:] | edge[1:])) + 1
+
+
+def _covered(start: np.ndarray, until: np.ndarray, size: int) -> np.ndarray:
+    """Whether any of the ranges covers each place."""
+    return np.cumsum(np.bincount(start, minlength=size + 1) - np.bincount(until, minlength=size + 1))[:size] > 0
+
+
+def _ranges(column: pa.ListArray, bounds: np.ndarray) -> tuple[pa.StructArray, np.ndarray, np.ndarray]:
+    """All entries of a column of lists, with start and end moved to where the row's text lies."""
+    values = column.flatten()
+    base = np.repeat(bounds[:-1], column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    return values, *(base + values.field(i).to_numpy() for i in (0, 1))
 
 
 def _anchor_rows(window: int):
@@ -108,49 +122,44 @@ def _window_rows(window: int):
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, copied = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("key", "copied"))
-            marks = batch.column("marks")
-            for i, data in enumerate(single_texts(batch.column("text"))):
-                mark = marks[i].values
-                place, until, known = (mark.field(c).to_numpy(zero_copy_only=False) for c in ("place", "until", "known"))
-                ranks, n = PrefixRanks(data), len(data) - window + 1
+            for first, data, bounds in text_blocks(batch.column("text")):
+                rows_here = len(bounds) - 1
+                marks, place, until = _ranges(batch.column("marks").slice(first, rows_here), bounds)
+                known, whole = marks.field("known").to_numpy(), fits(bounds, window)
+                ranks = PrefixRanks(data)
                 blocks = ranks.blocks()
                 marked = np.full(len(data), NONE)
                 marked[place] = blocks[place]
-                open_ = lowest(marked, span)[:n] == lowest(blocks, span)[:n]
-                repeated, skipped = np.zeros(n, bool), np.zeros(n, bool)
-                for flags, chosen in ((repeated, known > 0), (skipped, known == 2)):
-                    step = np.zeros(n + 1, np.int64)
-                    np.add.at(step, place[chosen], 1)
-                    np.add.at(step, until[chosen], -1)
-                    flags |= np.cumsum(step)[:n] > 0
+                open_ = whole & (lowest(marked, span) == lowest(blocks, span))
+                repeated, skipped = (_covered(place[chosen], until[chosen], len(data)) for chosen in (known > 0, known == 2))
                 sent = np.flatnonzero((open_ | repeated) & ~skipped)
-                if copied[i]:
-                    repeated[:] = True
-                start, end = _runs(repeated)
+                repeated |= whole & np.repeat(copied[first:first + rows_here], np.diff(bounds))
+                start, end = _runs(repeated, bounds)
+                at = np.concatenate([sent, start])
+                row = np.searchsorted(bounds, at, "right") - 1
                 yield pa.record_batch({
-                    "key": np.full(len(sent) + len(start), keys[i]),
-                    "start": np.concatenate([sent, start]).astype(np.int32),
-                    "until": np.concatenate([sent + window, end + window - 1]).astype(np.int32),
+                    "key": keys[first + row],
+                    "start": (at - bounds[row]).astype(np.int32),
+                    "until": (np.concatenate([sent + window, end + window - 1]) - bounds[row]).astype(np.int32),
                     "window": pa.array(np.concatenate([ranks.ranges(sent, sent + window).view(np.int64), np.zeros(len(start), np.int64)]),
-                                       mask=np.arange(len(sent) + len(start)) >= len(sent)),
+                                       mask=np.arange(len(at)) >= len(sent)),
                     "ask": np.concatenate([~repeated[sent], np.zeros(len(start), bool)])})
     return rows
 
 
 def _kept_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        spans = batch.column("spans")
-        for i, data in enumerate(single_texts(batch.column("text"))):
-            step = np.zeros(len(data) + 1, np.int64)
-            if spans[i].is_valid:
-                np.add.at(step, spans[i].values.field("start").to_numpy(), 1)
-                np.add.at(step, spans[i].values.field("until").to_numpy(), -1)
-            gone = np.cumsum(step)[:-1] > 0
-            found = [{"start": int(a), "until": int(b)} for a, b in zip(*_runs(gone))]
+        for first, data, bounds in text_blocks(batch.column("text")):
+            rows_here = len(bounds) - 1
+            gone = _covered(*_ranges(batch.column("spans").slice(first, rows_here), bounds)[1:], len(data))
+            start, end = _runs(gone, bounds)
+            base = bounds[np.searchsorted(bounds, start, "right") - 1]
+            found = pa.StructArray.from_arrays([(start - base).astype(np.int32), (end - base).astype(np.int32)], ["start", "until"])
+            kept = np.concatenate([[0], np.cumsum(~gone)])[bounds].astype(np.int32)
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id").slice(i, 1), "n_bytes": np.array([len(data)]),
-                "spans": pa.array([found], pa.list_(pa.struct([("start", pa.int32()), ("until", pa.int32())]))),
-                "kept": pa.array([data[~gone].tobytes()], pa.binary())})
+                "doc_id": batch.column("doc_id").slice(first, rows_here), "n_bytes": np.diff(bounds),
+                "spans": pa.ListArray.from_arrays(np.searchsorted(start, bounds).astype(np.int32), found),
+                "kept": pa.BinaryArray.from_buffers(pa.binary(), rows_here, [None, pa.py_buffer(kept), pa.py_buffer(data[~gone].tobytes())])})
 
 
 def without_repeated_passages(docs: DataFrame, window: int = 200) -> DataFrame:
