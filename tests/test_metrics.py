@@ -124,3 +124,13 @@ def test_exact_percentile(spark):
     df = spark.createDataFrame([(1, 1.0), (1, 2.0), (1, 4.0), (1, None), (2, 7.0)], "k int, v double")
     got = {r["k"]: r["v"] for r in exact_percentile(df, ["k"], "v", 0.5).collect()}
     assert got == {1: 2.0, 2: 7.0}
+
+
+def test_equal_scores_are_cut_by_patent_id(spark):
+    # ids of different lengths and with a common beginning, in an order of their own
+    ids = [f"{p}{i}" for p in ("", "D", "RE", "1234567", "é") for i in range(40)]
+    rows = [("r", i, int(n % 3 == 0), 0.5) for n, i in enumerate(ids)]
+    df = spark.createDataFrame(rows, "run string, patent_id string, y int, score double")
+    got = {r.k_pct: (r.m, r.tp) for r in topk_metrics(df, ["run"]).collect()}
+    ordered = sorted(rows, key=lambda r: r[1].encode())
+    assert got == {k: (2 * k, sum(r[2] for r in ordered[:2 * k])) for k in (5, 10, 15, 20)}
