@@ -5,7 +5,7 @@ import json
 
 import pytest
 
-from patentlens.plans import biblio, ingest, prompts
+from patentlens.plans import biblio, features, ingest, prompts
 
 
 @pytest.fixture(scope="module")
@@ -64,3 +64,14 @@ def test_prompts_of_a_debate_with_two_rounds(spark):
     assert set(got) == {(i, a) for i in (0, 1) for a in agents} and len(set(got.values())) == 10
     assert all("Patent: A {title} %s\nWith {abstract}\n" in p for p in got.values())
     assert all((f"* {a} says yes (80% sure): because {a}" in got[i, b]) == (i == 1) for i in (0, 1) for a in agents for b in agents)
+
+
+@pytest.mark.parametrize("table", [features.bibliometric_table, features.cohort_feature_frame])
+def test_no_stage_joins_all_variables(spark, sf001, capsys, table):
+    """Sorted pieces of every joined table stay in a task's memory until its stage ends."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        table(spark, sf001).explain()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert capsys.readouterr().out.split("Exchange")[0].count("SortMergeJoin") <= 2
