@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from patentlens.functions.columns import PERSONAS, f1, haldane_dor, ratio_or_zero
 from patentlens.plans import biblio, debate
-from patentlens.plans.features import bibliometric_table
+from patentlens.plans.features import bibliometric_table, one_row_per_patent
 from patentlens.session import work_dir
 from patentlens.sources.tables import read_delimited, read_table, write_delimited
 
@@ -43,7 +43,7 @@ def study_dataset(spark: SparkSession, root: str) -> DataFrame:
     patents = read_table(spark, root, "patent").select("patent_id", "patent_date", "title", "fields")
     labels = biblio.forward_citation_label(spark, root, thresholds=[10]).select("patent_id", F.col("forward_k").alias("forward5"), F.col("y").alias("Y"))
     measures = bibliometric_table(spark, root).select("patent_id", *[F.col(c.lower()).alias(c) for c in BIBLIO_COLUMNS])
-    joined = debates.join(patents, "patent_id").join(labels, "patent_id").join(measures, "patent_id")
+    joined = debates.join(one_row_per_patent([patents, labels, measures]), "patent_id")
     return joined.select(F.col("prompt_version").alias("dataset"), "patent_id", "patent_date", "title", "fields", "forward5", "Y",
                          *BIBLIO_COLUMNS, *debate.DEBATE_VARIABLES)
 

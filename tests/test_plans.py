@@ -5,7 +5,7 @@ import json
 
 import pytest
 
-from patentlens.plans import biblio, features, ingest, prompts
+from patentlens.plans import biblio, features, ingest, outcomes, prompts
 
 
 @pytest.fixture(scope="module")
@@ -66,7 +66,7 @@ def test_prompts_of_a_debate_with_two_rounds(spark):
     assert all((f"* {a} says yes (80% sure): because {a}" in got[i, b]) == (i == 1) for i in (0, 1) for a in agents for b in agents)
 
 
-@pytest.mark.parametrize("table", [features.bibliometric_table, features.cohort_feature_frame])
+@pytest.mark.parametrize("table", [features.bibliometric_table, features.cohort_feature_frame, outcomes.study_dataset])
 def test_no_stage_joins_all_variables(spark, sf001, capsys, table):
     """Sorted pieces of every joined table stay in a task's memory until its stage ends."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
