@@ -9,7 +9,7 @@ def _batches(progress) -> int:
     return sum(p.name.isdigit() for p in (progress / "commits").iterdir())
 
 
-@pytest.mark.parametrize("job, table", [(arrivals.dedup_reply_stream, "persona_reply")])
+@pytest.mark.parametrize("job, table", [(arrivals.ingest_trace_stream, "debate_trace"), (arrivals.count_trace_arrivals, "debate_trace"), (arrivals.dedup_reply_stream, "persona_reply")])
 def test_backlog_takes_one_batch(spark, odd, tmp_path, job, table):
     spark.read.parquet(f"{odd}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/in")
     job(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/progress")
