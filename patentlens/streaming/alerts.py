@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from patentlens.functions.columns import clean_cited_id, strip_ws
 from patentlens.sources.tables import SCHEMAS, read_optional
-from patentlens.streaming.arrivals import merge_partitions, run_available
+from patentlens.streaming.arrivals import FILES_PER_BATCH, merge_partitions, run_available
 
 DELIVERY = "patent_id string, patent_date date, cited string"
 ALERT = "patent_id string, patent_date date, alert_date date, n_citers long, days_to_alert int"
@@ -39,7 +39,7 @@ def citation_alerts(pairs: DataFrame, dates: DataFrame, cutoff: int = 6, years:
 
 
 def watch_citations(spark: SparkSession, patent_dir: str, citation_dir: str, table_dir: str, checkpoint_dir: str,
-                    cutoff: int = 6, files_per_batch: int = 8, n_buckets: int = 16) -> None:
+                    cutoff: int = 6, files_per_batch: int = FILES_PER_BATCH, n_buckets: int = 16) -> None:
     """Process all files that arrived since the last call and bring the alert table below ``table_dir`` up to date."""
     def arriving(table: str, folder: str) -> DataFrame:
         return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)

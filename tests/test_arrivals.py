@@ -2,15 +2,23 @@
 
 import pytest
 
-from patentlens.streaming import arrivals
+from patentlens.streaming import alerts, arrivals
 
 
 def _batches(progress) -> int:
     return sum(p.name.isdigit() for p in (progress / "commits").iterdir())
 
 
-@pytest.mark.parametrize("job, table", [(arrivals.ingest_trace_stream, "debate_trace"), (arrivals.count_trace_arrivals, "debate_trace"), (arrivals.dedup_reply_stream, "persona_reply")])
+@pytest.mark.parametrize("job, table", [(arrivals.ingest_trace_stream, "debate_trace"), (arrivals.count_trace_arrivals, "debate_trace"),
+                                        (arrivals.dedup_reply_stream, "persona_reply")])
 def test_backlog_takes_one_batch(spark, odd, tmp_path, job, table):
     spark.read.parquet(f"{odd}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/in")
     job(spark, f"{tmp_path}/in", f"{tmp_path}/out", f"{tmp_path}/progress")
     assert _batches(tmp_path / "progress") == 1
+
+
+def test_backlog_of_grants_takes_one_batch(spark, odd, tmp_path):
+    for table in ("patent", "citation"):
+        spark.read.parquet(f"{odd}/{table}.parquet").repartition(10).write.parquet(f"{tmp_path}/{table}")
+    alerts.watch_citations(spark, *[f"{tmp_path}/{d}" for d in ("patent", "citation", "out", "progress")])
+    assert _batches(tmp_path / "progress") == 1
