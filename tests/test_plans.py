@@ -74,4 +74,7 @@ def test_no_stage_joins_all_variables(spark, sf001, capsys, table):
         table(spark, sf001).explain()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    assert capsys.readouterr().out.split("Exchange")[0].count("SortMergeJoin") <= 2
+    plan = capsys.readouterr().out
+    assert plan.split("Exchange")[0].count("SortMergeJoin") <= 2
+    # a union of parts that are dealt out by patent already would work them all out in one stage
+    assert not any(step in plan.split("Union")[-1] for step in ("Exchange", "Join", "Aggregate"))
