@@ -2,6 +2,7 @@
 
 import datetime
 import json
+import statistics
 
 import pytest
 
@@ -78,3 +79,25 @@ def test_no_stage_joins_all_variables(spark, sf001, capsys, table):
     assert plan.split("Exchange")[0].count("SortMergeJoin") <= 2
     # a union of parts that are dealt out by patent already would work them all out in one stage
     assert not any(step in plan.split("Union")[-1] for step in ("Exchange", "Join", "Aggregate"))
+
+
+def test_values_are_imputed_and_scaled_in_one_join(spark, monkeypatch, capsys):
+    """Each join of all values keeps a sorted piece of them in every task, so medians and ranges must come without one."""
+    rows = [(f"p{i}", i % 3 % 2, None if i % 4 == 0 else float(i * i % 17), 5.0, None) for i in range(60)]
+    frame = spark.createDataFrame(rows, "patent_id string, y_t10 int, a double, b double, c double")
+    monkeypatch.setattr(features, "cohort_feature_frame", lambda *_: frame)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        scaled = features.train_impute_scale(spark, "", ["a", "b", "c"])
+        scaled.explain()
+        got = scaled.where("seed = 42").collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert capsys.readouterr().out.count("SortMergeJoin") <= 1
+    train = [r.raw for r in got if r.feature == "a" and not r.in_test and r.raw is not None]
+    middle, low, high = statistics.median(train), min(train), max(train)
+    assert len(got) == 180 and low < high
+    for r in got:
+        value = middle if r.raw is None else r.raw
+        want = {"a": (value, (value - low) / (high - low)), "b": (5.0, 0.0), "c": (None, None)}[r.feature]
+        assert (r.imputed, r.scaled) == pytest.approx(want)
