@@ -3,9 +3,8 @@
 Two multinomials over hashed n-grams are counted: one over trusted documents,
 one over the whole corpus.  A document's score is the mean log ratio of the two
 over its n-grams, so length plays no part, and it is kept if the score reaches
-a threshold.  Tokens are runs of letters and digits and runs of other signs.
-With a table of this size single tokens tell junk from prose far better than
-pairs do, whose rare members share their buckets with everything else.
+a threshold.  Tokens are runs of letters and digits and runs of other signs;
+single tokens and pairs of neighbours count, so the order of words matters too.
 
 A few insults hardly move that mean, so toxic documents are found by their most
 telling token instead: a third count, over documents labelled toxic, gives each
@@ -25,8 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 from patentlens.llm.worktables import WorkTables
 
 BLANKS = r"[\x20\x09-\x0D]+"
-BUCKETS = 8192
-LONGEST = 1
+BUCKETS = 1 << 16
 #: Trusted documents beyond this number are left out, in the order of a hash of doc_id.
 MAX_TRUSTED = 20_000
 #: Mean log ratio from which a document passes; ordinary prose lies near zero.
@@ -63,14 +61,11 @@ def _tokens(text: Column) -> Column:
 
 
 def _buckets(tokens: Column) -> Column:
-    """Bucket of every n-gram of up to ``LONGEST`` neighbouring tokens."""
+    """Bucket of every token and of every pair of neighbours."""
     bucket = lambda h: F.pmod(h, F.lit(BUCKETS)).cast("int")
-    grams, parts = tokens, [F.transform(tokens, bucket)]
-    for n in range(2, LONGEST + 1):
-        count = F.greatest(F.size(tokens) - n + 1, F.lit(0))
-        grams = F.zip_with(F.slice(grams, 1, count), F.slice(tokens, n, count), lambda a, b: F.xxhash64(a, b))
-        parts.append(F.transform(grams, bucket))
-    return F.concat(*parts)
+    count = F.greatest(F.size(tokens) - 1, F.lit(0))
+    pairs = F.zip_with(F.slice(tokens, 1, count), F.slice(tokens, 2, count), lambda a, b: bucket(F.xxhash64(a, b)))
+    return F.concat(F.transform(tokens, bucket), pairs)
 
 
 def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:

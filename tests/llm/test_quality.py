@@ -67,3 +67,11 @@ def test_few_insults_reject_a_document(spark):
     labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(300)], LABELS)
     kept = {r.doc_id for r in quality.quality_verdicts(docs, quality.trusted_documents(labels), labels).where("kept").select("doc.doc_id").collect()}
     assert kept == {i for i in range(400) if i % 5}
+
+
+def test_word_order_counts(spark):
+    words = [f"w{i}" for i in range(60)]
+    # made up for the test: the same words forwards in trusted documents and half of the others, backwards in the rest
+    docs = spark.createDataFrame([(i, " ".join(words if i < 20 else words[::-1]), None, None) for i in range(40)], DOCS)
+    scores = {r.doc_id: r.score for r in quality.quality_verdicts(docs, spark.range(10).toDF("doc_id")).select("doc.doc_id", "score").collect()}
+    assert min(scores[i] for i in range(20)) > max(scores[i] for i in range(20, 40)) + 0.5
