@@ -25,8 +25,6 @@ from patentlens.llm.worktables import WorkTables
 
 BLANKS = r"[\x20\x09-\x0D]+"
 BUCKETS = 1 << 16
-#: Trusted documents beyond this number are left out, in the order of a hash of doc_id.
-MAX_TRUSTED = 20_000
 #: Mean log ratio from which a document passes; ordinary prose lies near zero.
 THRESHOLD = -0.25
 MIN_WORDS, MAX_REPEATED_PERCENT = 50, 50
@@ -72,12 +70,11 @@ def log_ratios(docs: DataFrame, trusted: DataFrame) -> list[float]:
     """Log ratio of each bucket's count in trusted documents to the count expected from the corpus.
 
     One is added to both counts, so rare buckets say little.
-    The corpus side counts every document.  ``trusted`` has a column doc_id;
-    without any trusted document all ratios are zero.
+    The corpus side counts every document, the other side every trusted one.
+    ``trusted`` has a column doc_id; without any trusted document all ratios are zero.
     """
-    known = (trusted.select("doc_id").where("doc_id is not null").distinct()
-             .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRUSTED).withColumn("trusted", F.lit(True)))
-    rows = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(known), "doc_id", "left")
+    known = trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("trusted", F.lit(True))
+    rows = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(known, "doc_id", "left")
             .select("trusted", _tokens(F.col("text")).alias("tokens"))
             .select("trusted", F.explode(_buckets(F.col("tokens"))).alias("bucket"))
             .groupBy("bucket").agg(F.count("*"), F.count("trusted")).collect())

@@ -75,3 +75,10 @@ def test_word_order_counts(spark):
     docs = spark.createDataFrame([(i, " ".join(words if i < 20 else words[::-1]), None, None) for i in range(40)], DOCS)
     scores = {r.doc_id: r.score for r in quality.quality_verdicts(docs, spark.range(10).toDF("doc_id")).select("doc.doc_id", "score").collect()}
     assert min(scores[i] for i in range(20)) > max(scores[i] for i in range(20, 40)) + 0.5
+
+
+def test_every_trusted_document_counts(spark):
+    # made up for the test: more trusted documents than fit a small list, each with a word that they share
+    docs = spark.range(50_000).selectExpr("id as doc_id", "if(id < 25000, 'moss', 'stone') as text")
+    ratios = quality.log_ratios(docs, spark.range(25_000).toDF("doc_id"))
+    assert max(ratios) == round(quality.log(25_001 / 12_501), 5)
